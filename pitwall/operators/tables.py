@@ -127,7 +127,8 @@ def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> N
     df.select(*target_cols).repartition(partition_column).write.insertInto(name, overwrite=False)
 
 
-def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partition_column: str) -> None:
+def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partition_column: str,
+                      partition_follows_key: bool = False) -> None:
     """Update-all upsert of ``source`` into a partitioned table.
 
     The first call creates the table.  Later calls read only the partitions
@@ -135,7 +136,9 @@ def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partiti
     column, the partitions where matched keys live now), merge them with
     :func:`pitwall.operators.merge.upsert_all`, and overwrite just those.
     A key that moves to another partition leaves its old one; a partition left
-    empty by that is dropped.
+    empty by that is dropped.  ``partition_follows_key`` declares that the
+    partition value is a function of the key (a race's season), so matched
+    rows always live in the source's partitions and no lookup is needed.
     """
     spark = source.sparkSession
     if not table_exists(spark, name):
@@ -143,7 +146,7 @@ def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partiti
         return
     target = spark.table(name)
     incoming = source.select(partition_column)
-    moved_keys = partition_column not in keys
+    moved_keys = partition_column not in keys and not partition_follows_key
     if moved_keys:
         old_homes = (target.select(*keys, partition_column)
                      .join(source.select(*keys), list(keys), "left_semi").select(partition_column))
