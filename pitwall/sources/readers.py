@@ -71,7 +71,7 @@ def read_delivered_files(spark: SparkSession, landing_root: str, file_date: str,
     base = f"{landing_root.rstrip('/')}/{file_date}/{feed.path}"
     if feed.file_format == "csv":
         if feed.name == "lap_times":
-            return read_csv_glob(spark, f"{base}/lap_times_split*.csv", feed.schema)
+            return read_csv_glob(spark, f"{base}/*.csv", feed.schema)
         return read_csv_with_schema(spark, base, feed.schema, header=feed.header)
     if feed.multiline:
         return read_json_multiline(spark, base, feed.schema)
@@ -127,3 +127,26 @@ class FeedStore:
     def latest_delivery(self) -> str:
         from pitwall.sources.feeds import CIRCUITS
         return self.all_rows(CIRCUITS).agg(F.max("file_date")).first()[0]
+
+
+class LandingStore:
+    """Feeds read from dated delivery folders in their native formats.
+
+    Offers the same ``delivery`` / ``delivery_dates`` interface as
+    :class:`FeedStore`, so every load job can read either.  The delivery dates
+    are given by the caller (for example from the landing zone's listing).
+    """
+
+    def __init__(self, spark: SparkSession, landing_root: str, dates: list[str]):
+        self.spark = spark
+        self.landing_root = landing_root.rstrip("/")
+        self.dates = sorted(dates)
+
+    def delivery(self, feed: Feed, file_date: str) -> DataFrame:
+        return read_delivered_files(self.spark, self.landing_root, file_date, feed)
+
+    def delivery_dates(self, up_to: str | None = None) -> list[str]:
+        return [d for d in self.dates if up_to is None or d <= up_to]
+
+    def latest_delivery(self) -> str:
+        return self.dates[-1]
