@@ -34,6 +34,18 @@ def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_OVERWRITE_MODE, previous)
 
 
+def clustered_for_write(df: DataFrame, partition_column: str) -> DataFrame:
+    """Rows of each output partition gathered in one task, over all write slots.
+
+    Each partition is then written as one file.  The shuffle gets an explicit
+    partition count: adaptive execution would otherwise coalesce a small input
+    into a couple of tasks, each writing thousands of partition files one
+    after another.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return partition_column_last(df, partition_column).repartition(n, partition_column)
+
+
 def partition_column_last(df: DataFrame, partition_column: str) -> DataFrame:
     """Moves the partition column to the end, the order positional inserts expect."""
     return df.select(*[c for c in df.columns if c != partition_column], partition_column)
@@ -58,9 +70,7 @@ def overwrite_table(df: DataFrame, name: str, partition_column: str | None = Non
     Rows are clustered by the partition column first, so each partition is
     written by one task as one file rather than one file per task.
     """
-    writer_df = df
-    if partition_column:
-        writer_df = partition_column_last(df, partition_column).repartition(partition_column)
+    writer_df = clustered_for_write(df, partition_column) if partition_column else df
     writer = writer_df.write.mode("overwrite").format("parquet")
     if partition_column:
         writer = writer.partitionBy(partition_column)
@@ -72,8 +82,7 @@ def overwrite_table(df: DataFrame, name: str, partition_column: str | None = Non
 def create_table(df: DataFrame, name: str, partition_column: str | None = None,
                  path: str | None = None) -> None:
     """Saves a new table; fails if one of that name exists."""
-    writer_df = partition_column_last(df, partition_column).repartition(partition_column) \
-        if partition_column else df
+    writer_df = clustered_for_write(df, partition_column) if partition_column else df
     writer = writer_df.write.mode("errorifexists").format("parquet")
     if partition_column:
         writer = writer.partitionBy(partition_column)
@@ -94,7 +103,7 @@ def overwrite_partitions(df: DataFrame, name: str, partition_column: str) -> Non
         overwrite_table(df, name, partition_column)
         return
     target_cols = spark.table(name).columns
-    ordered = df.select(*target_cols).repartition(partition_column)
+    ordered = clustered_for_write(df.select(*target_cols), partition_column)
     with dynamic_partition_overwrite(spark):
         ordered.write.insertInto(name, overwrite=True)
 
@@ -124,7 +133,7 @@ def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> N
     values = _partition_values(df, partition_column)
     drop_partitions(spark, name, partition_column, values)
     target_cols = spark.table(name).columns
-    df.select(*target_cols).repartition(partition_column).write.insertInto(name, overwrite=False)
+    clustered_for_write(df.select(*target_cols), partition_column).write.insertInto(name, overwrite=False)
 
 
 def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partition_column: str,
