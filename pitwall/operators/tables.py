@@ -116,10 +116,6 @@ def drop_partitions(spark: SparkSession, name: str, partition_column: str, value
     spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
-def _partition_values(df: DataFrame, partition_column: str) -> list:
-    return [r[0] for r in df.select(partition_column).distinct().collect()]
-
-
 def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> None:
     """Drops every partition present in ``df``, then appends ``df``.
 
@@ -130,12 +126,31 @@ def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> N
     if not table_exists(spark, name):
         overwrite_table(df, name, partition_column)
         return
-    values = _partition_values(df, partition_column)
+    values = touched_partitions(df, partition_column)
     drop_partitions(spark, name, partition_column, values)
     target_cols = spark.table(name).columns
     clustered_for_write(df.select(*target_cols), partition_column).write.insertInto(name, overwrite=False)
 
 
+def touched_partitions(df: DataFrame, partition_column: str) -> list:
+    """Distinct partition values of ``df``.
+
+    Collected to the driver so the table scan can be pruned from the catalog
+    before any folder is listed (a runtime filter would prune only after
+    every partition folder had been listed).  The list is bounded by the
+    partitions one change touches, not by the data.
+    """
+    return [r[0] for r in df.select(partition_column).distinct().collect()]
+
+
+def read_partitions(spark: SparkSession, name: str, partition_column: str, values: Sequence) -> DataFrame:
+    """The table's rows in the listed partitions only."""
+    table = spark.table(name)
+    if not values:
+        return table.limit(0)
+    return table.filter(F.col(partition_column).isin(list(values)))
+
+
 def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partition_column: str,
                       partition_follows_key: bool = False) -> None:
     """Update-all upsert of ``source`` into a partitioned table.
@@ -153,20 +168,21 @@ def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partiti
     if not table_exists(spark, name):
         overwrite_table(source, name, partition_column)
         return
-    target = spark.table(name)
     incoming = source.select(partition_column)
     moved_keys = partition_column not in keys and not partition_follows_key
     if moved_keys:
-        old_homes = (target.select(*keys, partition_column)
+        old_homes = (spark.table(name).select(*keys, partition_column)
                      .join(source.select(*keys), list(keys), "left_semi").select(partition_column))
         incoming = incoming.unionByName(old_homes)
-    touched = incoming.distinct()
-    current = target.join(touched, partition_column, "left_semi")
+    touched = touched_partitions(incoming, partition_column)
+    if not touched:
+        return
+    current = read_partitions(spark, name, partition_column, touched)
     merged = M.upsert_all(current, source, keys)
     emptied: list = []
     if moved_keys:
-        emptied = [r[0] for r in touched.join(merged.select(partition_column).distinct(),
-                                               partition_column, "left_anti").collect()]
+        present = set(touched_partitions(merged, partition_column))
+        emptied = [v for v in touched if v not in present]
     overwrite_partitions(merged, name, partition_column)
     drop_partitions(spark, name, partition_column, emptied)
 
@@ -179,14 +195,15 @@ def rewrite_changed_partitions(spark: SparkSession, name: str, partition_column:
     Only partitions holding a matching row are read and rewritten; partitions
     a delete empties are dropped.
     """
-    table = spark.table(name)
     hit = F.coalesce(condition, F.lit(False))
-    touched = table.filter(hit).select(partition_column).distinct()
-    current = table.join(touched, partition_column, "left_semi")
+    touched = touched_partitions(spark.table(name).filter(hit), partition_column)
+    if not touched:
+        return
+    current = read_partitions(spark, name, partition_column, touched)
     if delete:
         new_rows = M.delete_where(current, condition)
-        emptied = [r[0] for r in touched.join(new_rows.select(partition_column).distinct(),
-                                               partition_column, "left_anti").collect()]
+        present = set(touched_partitions(new_rows, partition_column))
+        emptied = [v for v in touched if v not in present]
     else:
         new_rows = M.update_where(current, condition, update or {})
         emptied = []
