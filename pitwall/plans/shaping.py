@@ -54,6 +54,11 @@ def processed_rows(feed: FD.Feed, raw: DataFrame, data_source: str | None, file_
     ``file_date`` may be a literal delivery date or, for several deliveries at
     once, the raw ``file_date`` column.
     """
+    if feed.load == "upsert":
+        # One shuffle on the race: every later per-key step (repeated lines,
+        # conflicting keys, latest delivery per key) groups by a superset of it,
+        # and so do the per-race reports downstream.
+        raw = raw.repartition(feed.cluster_by)
     reduced = reduce_delivery(feed, raw, ("file_date",) if isinstance(file_date, Column) else ())
     out = rename(feed, reduced, ("file_date",) if isinstance(file_date, Column) else ())
     out = out.withColumn("ingestion_date", load_time(clock))

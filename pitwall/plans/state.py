@@ -98,13 +98,21 @@ def race_results_source(results: DataFrame, races: DataFrame, circuits: DataFram
     return joined.withColumn("created_date", load_time(clock))
 
 
+def _unnamed_slot() -> Column:
+    """NULL for named rows; a per-row value for rows without a driver name.
+
+    Added to the (race, driver name) key, it keeps every unnamed row apart
+    (such rows never match each other) while named rows group by name, so the
+    rule needs no separate branch for NULL names.
+    """
+    return F.when(F.col("driver_name").isNull(), F.struct("result_id", "file_date"))
+
+
 def reduce_race_results(source: DataFrame, per: tuple[str, ...] = ()) -> DataFrame:
     """One row per (race, driver name) within a delivery, the lowest result id
     winning; rows without a driver name are never matched, so all stay."""
-    named = source.filter(F.col("driver_name").isNotNull())
-    unnamed = source.filter(F.col("driver_name").isNull())
-    named = M.dedupe_by_key(named, (*per, "race_id", "driver_name"), ("result_id",))
-    return named.unionByName(unnamed)
+    keyed = source.withColumn("_pw_slot", _unnamed_slot())
+    return M.dedupe_by_key(keyed, (*per, "race_id", "driver_name", "_pw_slot"), ("result_id",)).drop("_pw_slot")
 
 
 def race_results_state(store: FeedStore, up_to: str | None = None, data_source: str = DEFAULT_SOURCE,
@@ -114,19 +122,21 @@ def race_results_state(store: FeedStore, up_to: str | None = None, data_source:
     Each delivery's written results meet that delivery's dimensions; per
     (race, driver name) the last delivery wins; unnamed rows accumulate.
     """
-    results = delivered_fact_rows(store, FD.RESULTS, up_to, data_source, clock)
-    source = race_results_source(
-        results,
+    return race_results_from(
+        delivered_fact_rows(store, FD.RESULTS, up_to, data_source, clock),
         races_with_history(store, up_to),
         dimension_history(store, FD.CIRCUITS, up_to, data_source, clock),
         dimension_history(store, FD.DRIVERS, up_to, data_source, clock),
-        dimension_history(store, FD.CONSTRUCTORS, up_to, data_source, clock),
-        per_delivery=True, clock=clock)
-    reduced = reduce_race_results(source, ("file_date",))
-    named = reduced.filter(F.col("driver_name").isNotNull())
-    unnamed = reduced.filter(F.col("driver_name").isNull())
-    latest = M.latest_per_key(named, ("race_id", "driver_name"))
-    return latest.unionByName(unnamed).select(*RACE_RESULTS_COLUMNS)
+        dimension_history(store, FD.CONSTRUCTORS, up_to, data_source, clock), clock)
+
+
+def race_results_from(results: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
+                      constructors: DataFrame, clock: Column | None = None) -> DataFrame:
+    """race_results from the results each delivery wrote and every delivery's dimensions."""
+    source = race_results_source(results, races, circuits, drivers, constructors, per_delivery=True, clock=clock)
+    keyed = reduce_race_results(source, ("file_date",)).withColumn("_pw_slot", _unnamed_slot())
+    latest = M.latest_per_key(keyed, ("race_id", "driver_name", "_pw_slot"))
+    return latest.select(*RACE_RESULTS_COLUMNS)
 
 
 def driver_standings_from(race_results: DataFrame) -> DataFrame:

@@ -57,6 +57,15 @@ class Feed:
     reject_conflicts: bool = False           # two different rows for one key fail the load
     id_columns: tuple[str, ...] = field(default=())   # raw id columns checked for NULLs/orphans
 
+    @property
+    def cluster_by(self) -> str:
+        """Raw column whose hash partitioning serves every per-key step of a load.
+
+        All within-delivery and across-delivery keys of a fact contain the
+        race, except qualifying, whose rows can move between races.
+        """
+        return "raceId" if "raceId" in self.raw_keys else self.raw_keys[0]
+
     @property
     def schema(self) -> T.StructType:
         return T._parse_datatype_string(self.ddl)
