@@ -11,7 +11,7 @@ Each ``*_SQL`` constant states the same result in DuckDB SQL for the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.columns import lower_median
@@ -365,3 +365,99 @@ SELECT p.race_id, p.driver_id, p.stop, p.lap, l.milliseconds AS pit_lap_ms, m.me
 FROM p LEFT JOIN l ON p.race_id = l.race_id AND p.driver_id = l.driver_id AND p.lap = l.lap
 LEFT JOIN m ON p.race_id = m.race_id AND p.driver_id = m.driver_id
 """
+
+
+# ------------------------------------------------------------------ further race analytics
+
+LAP_TEXT_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+
+
+def lap_text_ms(text_col: str) -> Column:
+    """``m:ss.SSS`` lap-time text as milliseconds; NULL for empty or other text."""
+    c = F.col(text_col)
+    ok = c.rlike(LAP_TEXT_PATTERN)
+    minutes = F.regexp_extract(c, LAP_TEXT_PATTERN, 1).cast("int")
+    seconds = F.regexp_extract(c, LAP_TEXT_PATTERN, 2).cast("int")
+    millis = F.regexp_extract(c, LAP_TEXT_PATTERN, 3).cast("int")
+    return F.when(ok, minutes * 60000 + seconds * 1000 + millis)
+
+
+def constructor_standings_after_each_round(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running team points after each race of a season, with the team's place (ties leave gaps)."""
+    st = State(spark, source_dir)
+    races = st.races().select("race_id", "race_year", "round")
+    scored = (st.results().select("race_id", "constructor_id", "points")
+              .join(races, "race_id", "inner")
+              .groupBy("race_year", "round", "race_id", "constructor_id")
+              .agg(F.sum(F.col("points").cast("double")).alias("race_points")))
+    entrants = scored.groupBy("race_year", "constructor_id").agg(F.min("round").alias("first_round"))
+    grid = (entrants.join(races, "race_year", "inner").filter(F.col("round") >= F.col("first_round"))
+            .select("race_year", "round", "race_id", "constructor_id"))
+    per_race = grid.join(scored.select("race_id", "constructor_id", "race_points"),
+                         ["race_id", "constructor_id"], "left")
+    running = Window.partitionBy("race_year", "constructor_id").orderBy("round") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    to_date = per_race.withColumn("points_to_date", F.sum(F.coalesce("race_points", F.lit(0.0))).over(running))
+    place = Window.partitionBy("race_id").orderBy(F.desc("points_to_date"))
+    return to_date.select("race_id", "constructor_id", "race_year", "round", "points_to_date",
+                          F.rank().over(place).cast("int").alias("position_to_date"))
+
+
+def lap_time_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per driver and race: clean laps (no pit-in or pit-out lap), their mean and spread."""
+    st = State(spark, source_dir)
+    laps = st.lap_times().select("race_id", "driver_id", "lap", "milliseconds")
+    stops = st.pit_stops().select("race_id", "driver_id", "lap")
+    pit_laps = stops.unionByName(stops.withColumn("lap", F.col("lap") + 1))
+    clean = laps.join(pit_laps, ["race_id", "driver_id", "lap"], "left_anti")
+    return clean.groupBy("race_id", "driver_id").agg(
+        F.count(F.lit(1)).alias("clean_laps"), F.avg("milliseconds").alias("mean_ms"),
+        F.stddev_samp("milliseconds").alias("stddev_ms"))
+
+
+def qualifying_gap_to_pole(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per qualifying entry: best session time in milliseconds and its gap to the race's pole time."""
+    q = State(spark, source_dir).qualifying()
+    best = q.select("qualify_id", "race_id", "driver_id", "position",
+                    F.least(lap_text_ms("q1"), lap_text_ms("q2"), lap_text_ms("q3")).alias("best_ms"))
+    pole = F.min("best_ms").over(Window.partitionBy("race_id"))
+    return best.withColumn("gap_ms", F.col("best_ms") - pole)
+
+
+CONSTRUCTOR_STANDINGS_AFTER_EACH_ROUND_SQL = f"""
+WITH r AS ({PROCESSED_RESULTS_SQL}), ra AS ({LATEST_RACES_SQL}),
+s AS (SELECT ra.race_year, ra.round, r.race_id, r.constructor_id, sum(CAST(r.points AS DOUBLE)) AS race_points
+      FROM r JOIN ra ON r.race_id = ra.race_id GROUP BY ALL),
+e AS (SELECT race_year, constructor_id, min(round) AS first_round FROM s GROUP BY ALL),
+g AS (SELECT e.race_year, ra.round, ra.race_id, e.constructor_id
+      FROM e JOIN ra ON e.race_year = ra.race_year WHERE ra.round >= e.first_round),
+p AS (SELECT g.*, coalesce(s.race_points, 0) AS race_points
+      FROM g LEFT JOIN s ON g.race_id = s.race_id AND g.constructor_id = s.constructor_id),
+t AS (SELECT *, sum(race_points) OVER (PARTITION BY race_year, constructor_id ORDER BY round
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS points_to_date FROM p)
+SELECT race_id, constructor_id, race_year, round, points_to_date,
+       CAST(rank() OVER (PARTITION BY race_id ORDER BY points_to_date DESC) AS INTEGER) AS position_to_date
+FROM t
+"""
+
+LAP_TIME_CONSISTENCY_SQL = f"""
+WITH l AS ({PROCESSED_LAP_TIMES_SQL}), p AS ({PROCESSED_PIT_STOPS_SQL}),
+pl AS (SELECT race_id, driver_id, lap FROM p UNION ALL SELECT race_id, driver_id, lap + 1 FROM p)
+SELECT race_id, driver_id, count(*) AS clean_laps, avg(milliseconds) AS mean_ms,
+       stddev_samp(milliseconds) AS stddev_ms
+FROM l WHERE NOT EXISTS (SELECT 1 FROM pl WHERE pl.race_id = l.race_id AND pl.driver_id = l.driver_id
+                         AND pl.lap = l.lap)
+GROUP BY race_id, driver_id
+"""
+
+_LAP_MS = ("CASE WHEN regexp_full_match({c}, '[0-9]+:[0-5][0-9]\\.[0-9]{{3}}') THEN "
+           "CAST(split_part({c}, ':', 1) AS INTEGER) * 60000 "
+           "+ CAST(split_part(split_part({c}, ':', 2), '.', 1) AS INTEGER) * 1000 "
+           "+ CAST(split_part({c}, '.', 2) AS INTEGER) END")
+
+QUALIFYING_GAP_TO_POLE_SQL = f"""
+WITH q AS ({PROCESSED_QUALIFYING_SQL}),
+b AS (SELECT qualify_id, race_id, driver_id, position,
+             least({_LAP_MS.format(c="q1")}, {_LAP_MS.format(c="q2")}, {_LAP_MS.format(c="q3")}) AS best_ms FROM q)
+SELECT *, best_ms - min(best_ms) OVER (PARTITION BY race_id) AS gap_ms FROM b
+"""
