@@ -45,6 +45,9 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.keys = tuple(keys) if keys else (ROW_ID,)
         self.keyless = not keys
+        # Metadata and the last commit are cached by the (single) writing instance.
+        self._meta_cache: dict | None = None
+        self._last_cache: tuple[int, float] | None = None
 
     # ------------------------------------------------------------ storage
 
@@ -57,14 +60,17 @@ class VersionedTable:
         return f"{self.root}/meta"
 
     def _meta(self) -> dict:
-        row = self.spark.read.parquet(self.meta_path).first()
-        return row.asDict()
+        if self._meta_cache is None:
+            self._meta_cache = self.spark.read.parquet(self.meta_path).first().asDict()
+        return self._meta_cache
 
     def _write_meta(self, changes_path: str, readable_from: int, schema_json: str) -> None:
         meta = self.spark.createDataFrame(
             [(changes_path, readable_from, schema_json, ",".join(self.keys), self.keyless)],
             "changes_path string, readable_from bigint, schema_json string, keys string, keyless boolean")
         meta.coalesce(1).write.mode("overwrite").parquet(self.meta_path)
+        self._meta_cache = {"changes_path": changes_path, "readable_from": readable_from,
+                            "schema_json": schema_json, "keys": ",".join(self.keys), "keyless": self.keyless}
 
     def _schema(self) -> T.StructType:
         return T.StructType.fromJson(json.loads(self._meta()["schema_json"]))
@@ -88,8 +94,10 @@ class VersionedTable:
         return self.spark.read.parquet(self.commits_path)
 
     def _last_commit(self) -> tuple[int, float]:
-        row = self.commits().agg(F.max("version").alias("v"), F.max("committed_at").alias("t")).first()
-        return int(row.v), row.t.timestamp()
+        if self._last_cache is None:
+            row = self.commits().agg(F.max("version").alias("v"), F.max("committed_at").alias("t")).first()
+            self._last_cache = (int(row.v), row.t.timestamp())
+        return self._last_cache
 
     def _changes(self) -> DataFrame:
         return self._read_changes(self._last_commit()[0])
@@ -108,6 +116,7 @@ class VersionedTable:
             [(version, dt.datetime.fromtimestamp(now, dt.timezone.utc), operation, count)],
             "version bigint, committed_at timestamp, operation string, row_count bigint")
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._last_cache = (version, now)
 
     # ------------------------------------------------------------ creation
 

@@ -211,6 +211,19 @@ def rewrite_changed_partitions(spark: SparkSession, name: str, partition_column:
     drop_partitions(spark, name, partition_column, emptied)
 
 
+def register_location(spark: SparkSession, name: str, path: str, partitioned: bool = False,
+                      file_format: str = "parquet") -> DataFrame:
+    """Registers existing files as an external table, taking their schema.
+
+    For a partitioned folder the partitions are discovered and recorded, so
+    a new session can query tables written by an earlier one.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {file_format} LOCATION '{path}'")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    return spark.table(name)
+
+
 def write_path(df: DataFrame, path: str, mode: str = "overwrite", file_format: str = "parquet") -> None:
     """Writes files with no catalog entry (``overwrite`` or ``errorifexists``)."""
     df.write.mode(mode).format(file_format).save(path)

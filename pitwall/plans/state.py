@@ -215,9 +215,16 @@ class State:
         self.store = FeedStore(spark, source_dir)
         self.up_to = up_to
         self.data_source = data_source
+        self._latest: str | None = None
+
+    def latest(self) -> str:
+        """The delivery the dimensions are taken from (looked up once)."""
+        if self._latest is None:
+            self._latest = self.up_to or self.store.latest_delivery()
+        return self._latest
 
     def dimension(self, feed: FD.Feed) -> DataFrame:
-        return dimension_state(self.store, feed, self.up_to, self.data_source)
+        return dimension_state(self.store, feed, self.latest(), self.data_source)
 
     def fact(self, feed: FD.Feed) -> DataFrame:
         return fact_state(self.store, feed, self.up_to, self.data_source)
