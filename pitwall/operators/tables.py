@@ -9,6 +9,7 @@ driver for such DDL are bounded by the partitions one change touches.
 from __future__ import annotations
 
 import contextlib
+import threading
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,21 +18,26 @@ from pyspark.sql import functions as F
 from pitwall.operators import merge as M
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Serializes partition overwrites of threads sharing one session, so no write
+# runs while another thread has switched the session back to static mode.
+_OVERWRITE_LOCK = threading.RLock()
 
 
 @contextlib.contextmanager
 def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
     """Sets the session to replace only the partitions present in a write.
 
-    ``insertInto`` ignores the writer option, so the session setting is used
+    ``insertInto`` ignores the writer option (a static overwrite would wipe
+    every other partition), so the session setting is used, under a lock,
     and restored afterwards.
     """
-    previous = spark.conf.get(_OVERWRITE_MODE, "static")
-    spark.conf.set(_OVERWRITE_MODE, "dynamic")
-    try:
-        yield
-    finally:
-        spark.conf.set(_OVERWRITE_MODE, previous)
+    with _OVERWRITE_LOCK:
+        previous = spark.conf.get(_OVERWRITE_MODE, "static")
+        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+        try:
+            yield
+        finally:
+            spark.conf.set(_OVERWRITE_MODE, previous)
 
 
 def clustered_for_write(df: DataFrame, partition_column: str) -> DataFrame:

@@ -183,3 +183,14 @@ def test_corrected_finish_keeps_old_scored_row(spark):
     refresh_calculated_race_results(layers, inputs, "d2")
     row = calculated_table(layers).first()
     assert (row.position, row.calculated_points, row.updated_date) == (9, 2, None)
+
+
+def test_partition_overwrite_restores_session_mode(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS op_tests")
+    name = "op_tests.modes"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    TB.overwrite_table(spark.createDataFrame([(1, 1), (2, 2)], "v int, p int"), name, "p")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    TB.overwrite_partitions(spark.createDataFrame([(9, 1)], "v int, p int"), name, "p")
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [(2, 2), (9, 1)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
