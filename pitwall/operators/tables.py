@@ -132,31 +132,44 @@ def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> N
     if not table_exists(spark, name):
         overwrite_table(df, name, partition_column)
         return
-    values = touched_partitions(df, partition_column)
+    values = [r[0] for r in df.select(partition_column).distinct().collect()]
     drop_partitions(spark, name, partition_column, values)
     target_cols = spark.table(name).columns
     clustered_for_write(df.select(*target_cols), partition_column).write.insertInto(name, overwrite=False)
 
 
-def touched_partitions(df: DataFrame, partition_column: str) -> list:
-    """Distinct partition values of ``df``.
+STATIC_PRUNING_LIMIT = 10_000
+
+
+def touched_partitions(df: DataFrame, partition_column: str, limit: int = STATIC_PRUNING_LIMIT) -> list | None:
+    """Distinct partition values of ``df``, or None when there are more than ``limit``.
 
     Collected to the driver so the table scan can be pruned from the catalog
-    before any folder is listed (a runtime filter would prune only after
-    every partition folder had been listed).  The list is bounded by the
-    partitions one change touches, not by the data.
+    before any folder is listed (a runtime filter prunes only after every
+    partition folder has been listed).  At most ``limit + 1`` values are ever
+    collected; beyond that callers fall back to a runtime semi join.
     """
-    return [r[0] for r in df.select(partition_column).distinct().collect()]
+    rows = df.select(partition_column).distinct().limit(limit + 1).collect()
+    return None if len(rows) > limit else [r[0] for r in rows]
 
 
-def read_partitions(spark: SparkSession, name: str, partition_column: str, values: Sequence) -> DataFrame:
-    """The table's rows in the listed partitions only."""
+def read_partitions(spark: SparkSession, name: str, partition_column: str, values: Sequence | None,
+                    values_df: DataFrame | None = None) -> DataFrame:
+    """The table's rows in the given partitions: listed values, or (when None) those of ``values_df``."""
     table = spark.table(name)
+    if values is None:
+        return table.join(values_df.select(partition_column).distinct(), partition_column, "left_semi")
     if not values:
         return table.limit(0)
     return table.filter(F.col(partition_column).isin(list(values)))
 
 
+def _emptied(touched: DataFrame, new_rows: DataFrame, partition_column: str) -> list:
+    """Touched partitions without any new row (bounded by the partitions a change empties)."""
+    return [r[0] for r in touched.select(partition_column).distinct()
+            .join(new_rows.select(partition_column).distinct(), partition_column, "left_anti").collect()]
+
+
 def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partition_column: str,
                       partition_follows_key: bool = False) -> None:
     """Update-all upsert of ``source`` into a partitioned table.
@@ -181,14 +194,11 @@ def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partiti
                      .join(source.select(*keys), list(keys), "left_semi").select(partition_column))
         incoming = incoming.unionByName(old_homes)
     touched = touched_partitions(incoming, partition_column)
-    if not touched:
+    if touched == []:
         return
-    current = read_partitions(spark, name, partition_column, touched)
+    current = read_partitions(spark, name, partition_column, touched, incoming)
     merged = M.upsert_all(current, source, keys)
-    emptied: list = []
-    if moved_keys:
-        present = set(touched_partitions(merged, partition_column))
-        emptied = [v for v in touched if v not in present]
+    emptied = _emptied(incoming, merged, partition_column) if moved_keys else []
     overwrite_partitions(merged, name, partition_column)
     drop_partitions(spark, name, partition_column, emptied)
 
@@ -202,14 +212,14 @@ def rewrite_changed_partitions(spark: SparkSession, name: str, partition_column:
     a delete empties are dropped.
     """
     hit = F.coalesce(condition, F.lit(False))
-    touched = touched_partitions(spark.table(name).filter(hit), partition_column)
-    if not touched:
+    matching = spark.table(name).filter(hit)
+    touched = touched_partitions(matching, partition_column)
+    if touched == []:
         return
-    current = read_partitions(spark, name, partition_column, touched)
+    current = read_partitions(spark, name, partition_column, touched, matching)
     if delete:
         new_rows = M.delete_where(current, condition)
-        present = set(touched_partitions(new_rows, partition_column))
-        emptied = [v for v in touched if v not in present]
+        emptied = _emptied(matching, new_rows, partition_column)
     else:
         new_rows = M.update_where(current, condition, update or {})
         emptied = []

@@ -194,3 +194,14 @@ def test_partition_overwrite_restores_session_mode(spark):
     TB.overwrite_partitions(spark.createDataFrame([(9, 1)], "v int, p int"), name, "p")
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [(2, 2), (9, 1)]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
+
+
+def test_read_partitions_semi_join_fallback(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS op_tests")
+    name = "op_tests.fallback"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    TB.overwrite_table(spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "v int, p int"), name, "p")
+    wanted = spark.createDataFrame([(1,), (3,), (3,)], "p int")
+    assert TB.touched_partitions(wanted, "p", limit=1) is None
+    rows = TB.read_partitions(spark, name, "p", None, wanted)
+    assert sorted(r.v for r in rows.collect()) == [1, 3]
