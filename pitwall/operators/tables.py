@@ -12,6 +12,7 @@ import contextlib
 import threading
 from collections.abc import Iterator, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,6 +188,17 @@ def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partiti
     if not table_exists(spark, name):
         overwrite_table(source, name, partition_column)
         return
+    # The source feeds the partition list, the anti join and the union: keep it
+    # (memory, spilling to disk; lost blocks are recomputed from the plan).
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _upsert_existing(spark, source, name, keys, partition_column, partition_follows_key)
+    finally:
+        source.unpersist()
+
+
+def _upsert_existing(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str],
+                     partition_column: str, partition_follows_key: bool) -> None:
     incoming = source.select(partition_column)
     moved_keys = partition_column not in keys and not partition_follows_key
     if moved_keys:
