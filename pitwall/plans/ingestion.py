@@ -8,8 +8,6 @@ delivery touches.  Deliveries are loaded one at a time in date order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,9 +209,3 @@ def drop_partitions_append(spark: SparkSession, source_dir: str, up_to: str | No
     """Results load dropping each delivered race partition, then appending the delivery."""
     layers = Layers.fresh(spark, "drop-append")
     return replace_races(layers, FeedStore(spark, source_dir), up_to, data_source, drop_then_append=True)
-
-
-def feed_columns(feed_names: Sequence[str] | None = None) -> dict[str, list[str]]:
-    """Processed column lists by table name (documentation helper)."""
-    feeds = [FD.BY_NAME[n] for n in feed_names] if feed_names else list(FD.ALL_FEEDS)
-    return {f.table: processed_columns(f) for f in feeds}

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import full_name, load_time, timestamp_from_parts
+from pitwall.functions.columns import full_name, timestamp_from_parts, with_audit_columns
 from pitwall.operators import merge as M
 from pitwall.sources import feeds as FD
 
@@ -61,13 +61,11 @@ def processed_rows(feed: FD.Feed, raw: DataFrame, data_source: str | None, file_
         raw = raw.repartition(feed.cluster_by)
     reduced = reduce_delivery(feed, raw, ("file_date",) if isinstance(file_date, Column) else ())
     out = rename(feed, reduced, ("file_date",) if isinstance(file_date, Column) else ())
-    out = out.withColumn("ingestion_date", load_time(clock))
-    if feed.audit:
-        fd = file_date if isinstance(file_date, Column) else F.lit(file_date).cast("string")
-        out = out.withColumn("data_source", F.lit(data_source).cast("string")).withColumn("file_date", fd)
-    elif "file_date" in out.columns:
-        out = out.drop("file_date")
-    return out
+    if not feed.audit:
+        return with_audit_columns(out.drop("file_date"), None, None, clock)
+    if isinstance(file_date, Column):
+        return with_audit_columns(out, data_source, None, clock).withColumn("file_date", file_date)
+    return with_audit_columns(out, data_source, file_date, clock)
 
 
 def processed_columns(feed: FD.Feed) -> list[str]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitwall.functions.columns import load_time, position_score, truncate_to_int
+from pitwall.functions.columns import load_time, position_score, timestamp_from_parts, truncate_to_int
 from pitwall.operators import merge as M
 from pitwall.plans.shaping import DEFAULT_SOURCE, processed_columns, processed_rows
 from pitwall.sources import feeds as FD
@@ -63,7 +63,6 @@ def races_with_history(store: FeedStore, up_to: str | None = None) -> DataFrame:
     reduced = raw.select(
         F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), "round",
         F.col("circuitId").alias("circuit_id"), "name", "date", "time", "file_date")
-    from pitwall.functions.columns import timestamp_from_parts
     return reduced.withColumn("race_timestamp", timestamp_from_parts("date", "time"))
 
 

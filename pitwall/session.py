@@ -8,7 +8,6 @@ it is unset (local runs and tests).
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -75,16 +74,3 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def run_suffix() -> str:
     """A short unique token used to keep catalog names of concurrent runs apart."""
     return uuid.uuid4().hex[:8]
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be handed to Python I/O."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or os.path.isabs(path)
