@@ -24,6 +24,7 @@ REPORTS = {
     **{name: getattr(analytics, name) for name in (
         "circuits_with_races", "fastest_laps_per_race", "driver_race_pace", "pit_stop_summary",
         "qualifying_to_finish", "driver_career_summary", "circuit_winners", "standings_after_each_round",
+        "teammate_qualifying_head_to_head",
         "constructor_standings_after_each_round", "teammate_head_to_head", "lap_position_changes",
         "lap_time_consistency", "qualifying_gap_to_pole", "grid_conversion_rates", "team_reliability",
         "race_winners", "pit_stop_time_loss", "approx_distinct_drivers_per_season", "approx_lap_time_quantiles")},

@@ -461,3 +461,35 @@ b AS (SELECT qualify_id, race_id, driver_id, position,
              least({_LAP_MS.format(c="q1")}, {_LAP_MS.format(c="q2")}, {_LAP_MS.format(c="q3")}) AS best_ms FROM q)
 SELECT *, best_ms - min(best_ms) OVER (PARTITION BY race_id) AS gap_ms FROM b
 """
+
+
+def teammate_qualifying_head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per season and pair of team-mates: races both qualified and who out-qualified whom.
+
+    A driver with several entries for one race counts with the best position;
+    races where either has no qualifying position are left out.  Pairs come
+    from a join of a team's cars within one race, a group bounded by the grid.
+    """
+    st = State(spark, source_dir)
+    cars = (st.qualifying().filter(F.col("position").isNotNull())
+            .groupBy("race_id", "constructor_id", "driver_id").agg(F.min("position").alias("place"))
+            .join(st.races().select("race_id", "race_year"), "race_id", "inner"))
+    a = cars.select("race_id", "race_year", "constructor_id", F.col("driver_id").alias("driver_a"),
+                    F.col("place").alias("place_a"))
+    b = cars.select("race_id", "constructor_id", F.col("driver_id").alias("driver_b"),
+                    F.col("place").alias("place_b"))
+    pairs = a.join(b, ["race_id", "constructor_id"], "inner").filter(F.col("driver_a") < F.col("driver_b"))
+    return pairs.groupBy("race_year", "constructor_id", "driver_a", "driver_b").agg(
+        F.count(F.lit(1)).alias("races"), F.count_if(F.col("place_a") < F.col("place_b")).alias("a_ahead"),
+        F.count_if(F.col("place_b") < F.col("place_a")).alias("b_ahead"))
+
+
+TEAMMATE_QUALIFYING_HEAD_TO_HEAD_SQL = f"""
+WITH q AS ({PROCESSED_QUALIFYING_SQL}), ra AS ({LATEST_RACES_SQL}),
+c AS (SELECT q.race_id, ra.race_year, q.constructor_id, q.driver_id, min(q.position) AS place
+      FROM q JOIN ra ON q.race_id = ra.race_id WHERE q.position IS NOT NULL GROUP BY ALL)
+SELECT a.race_year, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b, count(*) AS races,
+       count(*) FILTER (WHERE a.place < b.place) AS a_ahead, count(*) FILTER (WHERE b.place < a.place) AS b_ahead
+FROM c a JOIN c b ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id < b.driver_id
+GROUP BY a.race_year, a.constructor_id, a.driver_id, b.driver_id
+"""
