@@ -69,38 +69,31 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(-(np.tanh((features - self.mean) / self.scale @ w + b) @ v + c)))
 
 
-def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 24, epochs: int = 60,
-                            rate: float = 0.004, decay: float = 1e-4, seed: int = 7) -> Model:
+def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: int = 24, steps: int = 300,
+                            batch: int = 3000, rate: float = 0.004, decay: float = 1e-4, seed: int = 7) -> Model:
     """Minimise ``prior * R(positive, 1) + max(0, R(unlabelled, 0) - prior * R(positive, 0))`` with the logistic loss."""
     rng = np.random.default_rng(seed)
     everything = np.concatenate((positive, unlabelled))
     mean, scale = everything.mean(axis=0), everything.std(axis=0) + 1e-2
     positive, unlabelled = (positive - mean) / scale, (unlabelled - mean) / scale
     weights = [rng.normal(0, FEATURES ** -0.5, (FEATURES, hidden)), np.zeros(hidden), rng.normal(0, hidden ** -0.5, hidden), np.zeros(1)]
-    first, second, step = [0 * w for w in weights], [0 * w for w in weights], 0
-    for _ in range(epochs):
-        p_order = rng.permutation(len(positive))
-        for own in np.array_split(rng.permutation(len(unlabelled)), max(1, len(unlabelled) // 512)):
-            p = positive[np.resize(np.roll(p_order, -step * 512), min(512, len(positive)))]
-            x = np.concatenate((p, unlabelled[own]))
-            layer = np.tanh(x @ weights[0] + weights[1])
-            score = 1 / (1 + np.exp(-(layer @ weights[2] + weights[3])))
-            n = len(p)
-            loss = -np.log1p(-np.minimum(score, 1 - 1e-7))
-            slope = np.zeros(len(x))
-            negative = loss[n:].mean() - prior * loss[:n].mean()
-            if negative >= 0:
-                slope[:n] = prior * (score[:n] - 1) / n - prior * score[:n] / n
-                slope[n:] = score[n:] / len(own)
-            else:  # step back from a negative risk
-                slope[:n], slope[n:] = prior * score[:n] / n, -score[n:] / len(own)
-            inner = slope[:, None] * weights[2] * (1 - layer ** 2)
-            step += 1
-            for i, slope_i in enumerate((x.T @ inner, inner.sum(0), layer.T @ slope, slope.sum(keepdims=True))):
-                slope_i = slope_i + decay * weights[i]
-                first[i] = 0.9 * first[i] + 0.1 * slope_i
-                second[i] = 0.999 * second[i] + 0.001 * slope_i ** 2
-                weights[i] = weights[i] - rate * (first[i] / (1 - 0.9 ** step)) / (np.sqrt(second[i] / (1 - 0.999 ** step)) + 1e-8)
+    first, second = [0 * w for w in weights], [0 * w for w in weights]
+    for step in range(1, steps + 1):
+        p, u = (x[rng.choice(len(x), min(batch, len(x)), replace=False)] for x in (positive, unlabelled))
+        x = np.concatenate((p, u))
+        layer = np.tanh(x @ weights[0] + weights[1])
+        score = 1 / (1 + np.exp(-(layer @ weights[2] + weights[3])))
+        loss = -np.log1p(-np.minimum(score, 1 - 1e-7))  # of calling a text bad
+        slope = np.concatenate((prior * (score[:len(p)] - 1) / len(p), np.zeros(len(u))))
+        if loss[len(p):].mean() > prior * loss[:len(p)].mean():
+            slope[:len(p)] -= prior * score[:len(p)] / len(p)
+            slope[len(p):] = score[len(p):] / len(u)
+        inner = slope[:, None] * weights[2] * (1 - layer ** 2)
+        for i, change in enumerate((x.T @ inner, inner.sum(axis=0), layer.T @ slope, slope.sum(keepdims=True))):
+            change = change + decay * weights[i]
+            first[i] = 0.9 * first[i] + 0.1 * change
+            second[i] = 0.999 * second[i] + 0.001 * change ** 2
+            weights[i] = weights[i] - rate * (first[i] / (1 - 0.9 ** step)) / (np.sqrt(second[i] / (1 - 0.999 ** step)) + 1e-8)
     return Model(mean, scale, tuple(weights))
 
 
