@@ -18,6 +18,7 @@ from bisect import bisect_left, insort
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,25 +27,47 @@ from pitwall.llm.store import stored
 from pitwall.llm.wordhash import NOT_SPACE, find_words, text_blocks
 
 
+#: ASCII letters and digits are on side 1, ASCII signs but the apostrophe on side 2.
+_SIDES = np.zeros(256, dtype=np.uint8)
+_SIDES[33:127] = 2
+_SIDES[48:58] = _SIDES[65:91] = _SIDES[97:123] = 1
+_SIDES[39] = 0
+
+
+#: Byte-level vocabularies write bytes that don't print as the characters from 256 on, in order.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTE_SYMBOLS = {b: 256 + i for i, b in enumerate(_UNPRINTED)}
+
+
 class WordTokenizer:
-    """Token ids of many texts, for tokenizers that never join text across white space.
+    """Token ids of many texts, for byte-level tokenizers that lower-case and never join letters with signs or white space.
 
-    Each distinct word is tokenised once and remembered, up to ``remember`` words.
+    Each distinct run of letters or signs is tokenised once and remembered, up to ``remember`` of them.
     """
 
-    def __init__(self, path: str, remember: int = 200_000):
+    def __init__(self, path: str, remember: int = 700_000):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.remember = Tokenizer.from_file(path), remember
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # texts with these are tokenised whole: special tokens keep their case, and a capital sigma's small form depends on what follows
+        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()] + ["Σ".encode()]
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[int, int] = {}
         self.starts, self.lengths, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _ids(self, word: str) -> list[int]:
+        """Ids of one run; the vocabulary itself is asked for Latin letters, which need no normalising or splitting."""
+        word = word.lower()
+        if word.isalpha() and max(word) < "ɐ":
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            return [t.id for t in self.tokenizer.model.tokenize(word)]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        found = [self._ids(w) for w in words]
         lengths = np.array([len(i) for i in found], dtype=np.int64)
         self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes))))
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
@@ -54,11 +77,12 @@ class WordTokenizer:
     def encode(self, column: pa.Array):
         """The ids of each text of an Arrow string column, in order."""
         for block in text_blocks(column):
-            words = find_words(block, NOT_SPACE)
+            words = find_words(block, NOT_SPACE, _SIDES)
             data = block.data.tobytes()
             if len(self.known) > self.remember:
                 self.forget()
-            hashes, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+            which, hashes = pd.factorize(words.hashes)
+            first = np.searchsorted(np.maximum.accumulate(which), np.arange(len(hashes)))
             new = [(h, data[words.starts[i]:words.ends[i]].decode()) for h, i in zip(hashes.tolist(), first.tolist())
                    if h not in self.known]
             if new:
@@ -71,7 +95,7 @@ class WordTokenizer:
             marked = any(s in data for s in self.special)
             for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                 text = data[block.bounds[i]:block.bounds[i + 1]] if marked else b""
-                if any(s in text for s in self.special):  # their spelling is exact, words are remembered without case
+                if marked and any(s in text for s in self.special):
                     yield np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, dtype=np.uint32)
                 else:
                     yield ids[a:b]

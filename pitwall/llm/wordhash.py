@@ -91,8 +91,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix(LOWER.astype(np.uint64) + np.uint64(0x51ED270B))
 
 
-def find_words(texts: Texts, inside: np.ndarray) -> Words:
-    """All words of a block; ``inside`` marks the bytes that belong to words."""
+def find_words(texts: Texts, inside: np.ndarray, sides: np.ndarray | None = None) -> Words:
+    """All words of a block; ``inside`` marks the bytes that belong to words.
+
+    With ``sides``, a word also ends between two bytes of which one has side 1 and the other side 2.
+    """
     data, bounds = texts.data, texts.bounds
     size = len(data)
     mask = np.zeros(size + 1, dtype=bool)
@@ -105,6 +108,11 @@ def find_words(texts: Texts, inside: np.ndarray) -> Words:
     begins[cut] = mask[cut]
     stops = before & ~mask
     stops[cut] = before[cut]
+    if sides is not None and size:
+        side = sides[data]
+        edge = side[1:] * side[:-1] == 2
+        begins[1:size] |= edge
+        stops[1:size] |= edge
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops)
     sums = np.zeros(size + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * _powers_of(_BASE, size)[:size], out=sums[1:])

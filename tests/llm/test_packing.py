@@ -47,7 +47,7 @@ def test_bulk_steps_need_no_more_sequences_than_one_by_one():
 
 def test_pieces_hold_the_tokenizers_ids(spark):
     texts = ["Hello, world's  end!", None, "", "İstanbul ΑΣ. é é x", "<|endoftext|> and <|ENDOFTEXT|>", "1234 it'll",
-             "word " * 9000, "same", "same", "  a\x1cb"]
+             "word " * 9000, "Straße,über-x ΑΣ.a e\u0301té ª ŉx ǅ ＡＢ '.s don't,'s \"it's\" a”,b 中文字 x1y2 №5 ʼn", "same", "same", "  a\x1cb"]
     df = spark.createDataFrame([(i // 2, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, piece string")
     got = pack(token_pieces(df, TOKENIZER, capacity=100), capacity=100).collect()
     plain = Tokenizer.from_file(TOKENIZER)
