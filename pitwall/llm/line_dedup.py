@@ -45,9 +45,8 @@ class LineRuns:
 
     def add(self, keys: DataFrame) -> None:
         """Add a batch: a column ``key`` with one row for each document that holds the line."""
-        if self.settled is not None:
-            keys = keys.join(self.settled, "key", "left_anti")
-        self._write(keys.groupBy("key").agg(F.count("*").alias("documents")), 0)
+        counts = keys.groupBy("key").agg(F.count("*").alias("documents"))  # before the join: a common line is one row per task
+        self._write(counts if self.settled is None else counts.join(self.settled, "key", "left_anti"), 0)
         level = 0
         while len(self.levels[level]) >= self.fan_in:
             self._merge(self.levels[level], level + 1)
