@@ -7,8 +7,8 @@ classes are compared:
    (the share that could be missing from the partner, plus one).  Only those
    are shuffled, packed as binary runs, so a passage that many texts share
    never brings them together unless it makes up most of both texts.
-2. Classes with a shingle in common form a tile, ordered by set size into
-   bands.  Inside a tile, hashed bitmaps of the sets are compared: each bit
+2. Classes with a shingle in common meet in a tile, ordered by set size into
+   bands; shingles with the same smallest class share one tile.  Inside a tile, hashed bitmaps of the sets are compared: each bit
    set in one but not the other proves a missing element, so bit counts bound
    the overlap from above and rule out nearly all pairs.
 3. The pairs left are decided by intersecting the sorted shingle arrays.
@@ -166,9 +166,16 @@ def _rare_shingles(width: int, percent: int, common, buckets: int):
 _RECORD = np.dtype([("shingle", "<u8"), ("key", "<i8"), ("n", "<i4"), ("tile", "<u4"), ("tiles", "<u4")])
 
 
+_TILE = "leader long, key long, shingle long, tile int, tiles int"
+
+
 def _tiles(percent: int):
-    """Members of each tile that have a partner of fitting size there."""
-    schema = pa.schema([("shingle", pa.int64()), ("tile", pa.int32()), ("tiles", pa.int32()), ("key", pa.int64())])
+    """Classes that share a shingle with one of fitting size, under the smallest key among them.
+
+    Near copies share many shingles but few smallest keys, so they meet in few tiles.  The shingle is
+    named only where its classes are dealt over several tiles.
+    """
+    schema = pa.schema([("leader", pa.int64()), ("key", pa.int64()), ("shingle", pa.int64()), ("tile", pa.int32()), ("tiles", pa.int32())])
 
     def run(table: pa.Table) -> pa.Table:
         records = np.concatenate([np.frombuffer(r, dtype=_RECORD) for r in table.column("records").to_pylist()])
@@ -178,8 +185,16 @@ def _tiles(percent: int):
         fits = same("shingle", "tile") & (_least_overlap(records["n"][1:].astype(np.int64), percent) <= records["n"][:-1])
         keep = np.concatenate((fits, [False])) | np.concatenate(([False], fits)) | (records["tiles"] > 1)
         records = records[keep]
-        return pa.table([pa.array(records["shingle"].view(np.int64)), pa.array(records["tile"].astype(np.int32)),
-                         pa.array(records["tiles"].astype(np.int32)), pa.array(records["key"])], schema=schema)
+        starts = np.flatnonzero(np.concatenate(([True], ~same("shingle", "tile")))) if len(records) else np.zeros(0, dtype=np.int64)
+        leader = np.repeat(np.minimum.reduceat(records["key"], starts), np.diff(np.append(starts, len(records)))) if len(records) else records["key"]
+        split = records["tiles"] > 1
+        whole = np.unique(np.stack((leader[~split], records["key"][~split]), axis=1), axis=0)
+        none = np.zeros(len(whole), dtype=np.int64)
+        join = lambda x, y: np.concatenate((x, y))
+        shingle = pa.array(join(none, records["shingle"][split].view(np.int64)), mask=join(none == 0, np.zeros(split.sum(), dtype=bool)))
+        return pa.table([pa.array(join(whole[:, 0], leader[split])), pa.array(join(whole[:, 1], records["key"][split])), shingle,
+                         pa.array(join(none, records["tile"][split]).astype(np.int32)),
+                         pa.array(join(none + 1, records["tiles"][split]).astype(np.int32))], schema=schema)
     return run
 
 
@@ -223,19 +238,13 @@ def _propose(percent: int, first_round: bool):
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def run(table: pa.Table) -> pa.Table:
-        shingle, tile, key, n, root = (table.column(c).to_numpy() for c in ("shingle", "tile", "key", "n", "root"))
+        leader, key, n, root = (table.column(c).to_numpy() for c in ("leader", "key", "n", "root"))
         maps = table.column("bitmap").to_pylist()
-        order = np.lexsort((key, n, tile, shingle))
-        shingle, tile = shingle[order], tile[order]
-        cuts = np.flatnonzero((shingle[1:] != shingle[:-1]) | (tile[1:] != tile[:-1])) + 1
+        order = np.lexsort((key, n, leader))
         found = [np.zeros((0, 2), dtype=np.int64)]
-        done = set()
-        for own in np.split(order, cuts):
-            if len(own) < 2 or len(np.unique(root[own])) < 2:
-                continue
-            if (members := key[own].tobytes()) in done:  # near copies share many shingles: the same tile again
+        for own in np.split(order, np.flatnonzero(np.diff(leader[order])) + 1):
+            if len(own) < 2 or (root[own] == root[own[0]]).all():
                 continue
-            done.add(members)
             parts = list(_possible_pairs(n[own].astype(np.int64), [maps[i] for i in own], root[own], percent))
             if not parts:
                 continue
@@ -304,8 +313,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     buckets = int(total * (100 - percent) // 100 // RUN_SHINGLES) + 1
     packed = texts.mapInArrow(_rare_shingles(width, percent, spark.sparkContext.broadcast((tokens[order], counts[order])),
                                              buckets), "bucket int, records binary")
-    tiles = stored(packed.groupBy("bucket").applyInArrow(_tiles(percent), "shingle long, tile int, tiles int, key long"),
-                   "shingle-tiles")
+    tiles = stored(packed.groupBy("bucket").applyInArrow(_tiles(percent), _TILE).distinct(), "shingle-tiles")
 
     links = _linked(tiles.withColumn("root", F.col("key")), classes, texts, width, percent, True)
     roots = connected_components(links)
@@ -323,20 +331,20 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def _with_visitors(placed: DataFrame) -> DataFrame:
     """Members of shingles dealt over several tiles visit all of them, unless they are in the largest component there."""
-    split = placed.filter("tiles > 1")
+    split = placed.filter("shingle is not null")
     largest = split.groupBy("shingle", "root").count().groupBy("shingle").agg(
         F.max_by("root", F.struct("count", "root")).alias("largest"))
-    visitors = split.join(largest, "shingle").filter("root != largest").withColumn(
-        "to", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).filter("to != tile").withColumn("tile", F.col("to"))
-    return placed.unionByName(visitors.select(placed.columns))
+    leaders = split.select("shingle", "tile", "leader").distinct()
+    visitors = split.join(largest, "shingle").filter("root != largest").select("shingle", "key", "root").distinct()
+    return placed.select("leader", "key", "root").union(visitors.join(leaders, "shingle").select("leader", "key", "root"))
 
 
 def _linked(tiles: DataFrame, classes: DataFrame, texts: DataFrame, width: int, percent: int,
             first_round: bool) -> DataFrame:
     """Verified links between classes that meet in a tile and lie under different roots."""
-    members = tiles.join(classes.select("key", "n", "bitmap"), "key")
+    members = tiles.select("leader", "key", "root").distinct().join(classes.select("key", "n", "bitmap"), "key")
     count = tiles.count() // 50_000 + 1
-    pairs = stored(members.groupBy(F.pmod(F.xxhash64("shingle", "tile"), F.lit(count)).alias("bucket")).applyInArrow(
+    pairs = stored(members.groupBy(F.pmod(F.xxhash64("leader"), F.lit(count)).alias("bucket")).applyInArrow(
         _propose(percent, first_round), "a long, b long").distinct(), "shingle-pairs")
     asked = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
     wanted = classes.join(asked, "key", "left_semi").select("key", "doc_id")
