@@ -206,7 +206,7 @@ def _fold(bitmaps: np.ndarray, words: int) -> np.ndarray:
     return bitmaps
 
 
-def _possible_pairs(n, maps, group, percent: int, block: int = 128):
+def _possible_pairs(n, maps, group, percent: int, at_once: int = 1 << 20):
     """Index pairs ``i < j`` of a tile (sorted by size) in different groups whose bit counts allow the asked overlap."""
     size = np.array([len(m) for m in maps])
     bands = {int(s): np.frombuffer(b"".join(m for m, k in zip(maps, size) if k == s), dtype=np.uint64).reshape(-1, s // 8)
@@ -217,6 +217,7 @@ def _possible_pairs(n, maps, group, percent: int, block: int = 128):
             if t not in (s, 2 * s):  # sizes that fit lie in the same or the next band
                 continue
             large, other = _fold(large, s // 8), where[t]
+            block = max(1, min(128, at_once // large.size))  # bounds the memory of the comparison below
             for at in range(0, len(small), block):
                 i = where[s][at:at + block]
                 top = np.searchsorted(n[other], n[i[-1]] * 100 // percent, side="right")

@@ -45,7 +45,7 @@ class WordTokenizer:
     Each distinct run of letters or signs is tokenised once and remembered, up to ``remember`` of them.
     """
 
-    def __init__(self, path: str, remember: int = 700_000):
+    def __init__(self, path: str, remember: int = 300_000):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer, self.remember = Tokenizer.from_file(path), remember
@@ -103,7 +103,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """This process's tokenizer, which keeps what it remembers from task to task."""
+    """This process's tokenizer, loaded once."""
     return WordTokenizer(path)
 
 
@@ -137,6 +137,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end
                     rows, held = [], 0
             if rows:
                 yield out()
+        word_tokenizer(tokenizer_path).forget()  # the process outlives the task, and other steps need its memory
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
