@@ -54,7 +54,10 @@ def ingest_delivery_into(layers: Layers, store: FeedStore, file_date: str,
     """Loads all eight feeds of one delivery and reports each table's size.
 
     A failing feed stops the load and is raised; feeds already loaded stay.
+    A date without a delivery is rejected before any table changes.
     """
+    if file_date not in store.delivery_dates():
+        raise ValueError(f"no delivery of {file_date}")
     for feed in FD.ALL_FEEDS:
         try:
             ingest_feed(layers, store, feed, file_date, data_source)

@@ -33,10 +33,6 @@ def build_session(master: str | None = None, app_name: str = "pitwall",
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    if master and master.startswith("local"):
-        # In local mode a distributed listing job runs on the same machine as
-        # the driver, so list partition folders on the driver instead.
-        conf["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "100000"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test-data folders, DuckDB views."""
+"""Shared fixtures: one local Spark session, and the test-data folders."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-FEEDS = ("circuits", "constructors", "drivers", "races", "results", "lap_times", "pit_stops", "qualifying")
-
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -43,12 +41,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         path = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
     return path
-
-
-def duckdb_for(source_dir: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in FEEDS:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
-    return con
