@@ -13,10 +13,13 @@ classes are compared:
    the overlap from above and rule out nearly all pairs.
 3. The pairs left are decided by intersecting the sorted shingle arrays.
 
-Pairs are proposed in two rounds.  The first offers each class only its first
-and its most promising partner, which already connects large groups of copies
-without listing all their pairs.  The second offers every remaining pair whose
-ends still lie in different components, so no link that matters is lost.
+Pairs are proposed in two rounds.  In the first, classes meet only at the few
+shingles of each set with the smallest hashes, which near copies mostly share,
+and each class is offered only its first and its most promising partner.  That
+already connects large groups of copies without listing all their pairs.  In
+the second, classes meet at all their rarest shingles, but only where different
+components come together, and every pair whose ends still lie in different
+components is offered, so no link that matters is lost.
 A shingle shared by more classes than a tile holds is dealt over several
 tiles; in the second round the members outside the shingle's largest component
 visit all of them.
@@ -41,6 +44,8 @@ COMMON_IN_STRETCH = 8
 COMMON_SHINGLES = 1 << 20
 #: Shingles in one packed run, and classes in one tile.
 RUN_SHINGLES = 400_000
+#: Shingles of smallest hash at which a class meets others in the first round. Affects speed, never the result.
+SAMPLE_SHINGLES = 4
 TILE_CLASSES = 4096
 
 
@@ -117,13 +122,54 @@ def _profile(width: int):
     return run
 
 
-def _rare_shingles(width: int, percent: int, common, buckets: int):
-    """Packed ``(shingle, class, size)`` records of each set's rarest shingles, by bucket of the shingle."""
+_MEETING = "key long, n int, sample binary, rare binary"
+
+
+def _meeting_shingles(width: int, percent: int, common):
+    """For each class in a task: its shingles of smallest hash and its rarest shingles."""
+    schema = pa.schema([("key", pa.int64()), ("n", pa.int32()), ("sample", pa.binary()), ("rare", pa.binary())])
+
+    def run(batches):
+        tokens, counts = common.value
+        rows, held, seen = [], 0, set()
+
+        def out():
+            batch = pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+            rows.clear()
+            return batch
+
+        for _, shingles in _sets(batches, width):
+            n = len(shingles)
+            if not n or (key := _class_key(shingles)) in seen:
+                continue
+            seen.add(key)
+            sample = shingles[:SAMPLE_SHINGLES]
+            if len(tokens):
+                at = np.minimum(np.searchsorted(tokens, shingles), len(tokens) - 1)
+                often = np.where(tokens[at] == shingles, counts[at], 0)
+                shingles = shingles[np.argsort(often, kind="stable")]
+            rare = shingles[:n - int(_least_overlap(n, percent)) + 1]
+            rows.append((key, n, sample.tobytes(), rare.tobytes()))
+            held += len(rare)
+            if held >= 1_000_000:
+                yield out()
+                held = 0
+        if rows:
+            yield out()
+    return run
+
+
+def _packed(common, buckets: int, percent: int | None = None):
+    """Packed records of ``key, n, root, shingles`` rows, one for each shingle, by bucket of the shingle.
+
+    The smaller of two sets with the asked similarity has the first shingle they share near its own start, or too few
+    would be left to share.  ``leads`` marks the shingles that early; without ``percent`` all of them.
+    """
     schema = pa.schema([("bucket", pa.int32()), ("records", pa.binary())])
 
     def run(batches):
         tokens, counts = common.value
-        parts, held, seen = [], 0, set()
+        parts, held = [], 0
 
         def packed():
             records = np.concatenate(parts)
@@ -141,36 +187,30 @@ def _rare_shingles(width: int, percent: int, common, buckets: int):
                                     pa.array([r.tobytes() for r in np.split(records, cuts[1:])], pa.binary())],
                                    schema=schema)
 
-        for _, shingles in _sets(batches, width):
-            n = len(shingles)
-            if not n or (key := _class_key(shingles)) in seen:
-                continue
-            seen.add(key)
-            take = n - int(_least_overlap(n, percent)) + 1
-            if len(tokens):
-                at = np.minimum(np.searchsorted(tokens, shingles), len(tokens) - 1)
-                often = np.where(tokens[at] == shingles, counts[at], 0)
-                shingles = shingles[np.argsort(often, kind="stable")]
-            records = np.zeros(take, dtype=_RECORD)
-            records["shingle"], records["key"], records["n"], records["tiles"] = shingles[:take], key, n, 1
-            parts.append(records)
-            held += take
-            if held >= 1_000_000:
-                yield packed()
-                held = 0
+        for batch in batches:
+            for key, n, root, shingles in zip(*(c.to_pylist() for c in batch.columns)):
+                shingles = np.frombuffer(shingles, dtype=np.uint64)
+                records = np.zeros(len(shingles), dtype=_RECORD)
+                records["shingle"], records["key"], records["n"], records["root"], records["tiles"] = shingles, key, n, root, 1
+                records["leads"][:len(shingles) if percent is None else n + 1 + -2 * n * percent // (100 + percent)] = True
+                parts.append(records)
+                held += len(records)
+                if held >= 1_000_000:
+                    yield packed()
+                    held = 0
         if parts:
             yield packed()
     return run
 
 
-_RECORD = np.dtype([("shingle", "<u8"), ("key", "<i8"), ("n", "<i4"), ("tile", "<u4"), ("tiles", "<u4")])
+_RECORD = np.dtype([("shingle", "<u8"), ("key", "<i8"), ("root", "<i8"), ("n", "<i4"), ("tile", "<u4"), ("tiles", "<u4"), ("leads", "?")])
 
 
 _TILE = "leader long, key long, shingle long, tile int, tiles int"
 
 
 def _tiles(percent: int):
-    """Classes that share a shingle with one of fitting size, under the smallest key among them.
+    """Classes that share a shingle with one of fitting size and come from several components, under the smallest key among them.
 
     Near copies share many shingles but few smallest keys, so they meet in few tiles.  The shingle is
     named only where its classes are dealt over several tiles.
@@ -182,11 +222,21 @@ def _tiles(percent: int):
         records = records[np.lexsort((records["key"], records["n"], records["tile"], records["shingle"]))]
         same = lambda *names: np.logical_and.reduce([records[c][1:] == records[c][:-1] for c in names])
         records = records[np.concatenate(([True], ~same("shingle", "tile", "key")))]
-        fits = same("shingle", "tile") & (_least_overlap(records["n"][1:].astype(np.int64), percent) <= records["n"][:-1])
-        keep = np.concatenate((fits, [False])) | np.concatenate(([False], fits)) | (records["tiles"] > 1)
+        n, place = records["n"].astype(np.int64), np.arange(len(records))
+        first = np.maximum.accumulate(np.where(np.concatenate(([True], ~same("shingle", "tile"))), place, 0))
+        smaller = np.maximum.accumulate(np.where(records["leads"], place, -1))[:-1]  # the last that leads, before each record
+        larger = same("shingle", "tile") & (_least_overlap(n[1:], percent) <= n[:-1]) & records["leads"][:-1]
+        fits = (smaller >= first[1:]) & (_least_overlap(n[1:], percent) <= n[smaller])
+        keep = np.concatenate(([False], fits)) | np.concatenate((larger, [False])) | (records["tiles"] > 1)
         records = records[keep]
-        starts = np.flatnonzero(np.concatenate(([True], ~same("shingle", "tile")))) if len(records) else np.zeros(0, dtype=np.int64)
-        leader = np.repeat(np.minimum.reduceat(records["key"], starts), np.diff(np.append(starts, len(records)))) if len(records) else records["key"]
+        leader = records["key"]
+        if len(records):
+            starts = np.flatnonzero(np.concatenate(([True], ~same("shingle", "tile"))))
+            lengths = np.diff(np.append(starts, len(records)))
+            mixed = np.minimum.reduceat(records["root"], starts) != np.maximum.reduceat(records["root"], starts)
+            keep = np.repeat(mixed, lengths) | (records["tiles"] > 1)
+            leader = np.repeat(np.minimum.reduceat(records["key"], starts), lengths)[keep]
+            records = records[keep]
         split = records["tiles"] > 1
         whole = np.unique(np.stack((leader[~split], records["key"][~split]), axis=1), axis=0)
         none = np.zeros(len(whole), dtype=np.int64)
@@ -310,16 +360,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         COMMON_SHINGLES).toPandas()
     tokens, counts = common["key"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
     order = np.argsort(tokens)
+    common = spark.sparkContext.broadcast((tokens[order], counts[order]))
     total = classes.agg(F.sum("n")).first()[0] or 0
     buckets = int(total * (100 - percent) // 100 // RUN_SHINGLES) + 1
-    packed = texts.mapInArrow(_rare_shingles(width, percent, spark.sparkContext.broadcast((tokens[order], counts[order])),
-                                             buckets), "bucket int, records binary")
-    tiles = stored(packed.groupBy("bucket").applyInArrow(_tiles(percent), _TILE).distinct(), "shingle-tiles")
-
-    links = _linked(tiles.withColumn("root", F.col("key")), classes, texts, width, percent, True)
-    roots = connected_components(links)
-    placed = tiles.join(roots.withColumnRenamed("vertex", "key"), "key", "left").withColumn(
-        "root", F.coalesce("root", "key"))
+    meeting = stored(texts.mapInArrow(_meeting_shingles(width, percent, common), _MEETING), "meeting-shingles")
+
+    def tiles(meeting: DataFrame, ordered: bool) -> DataFrame:
+        packed = meeting.mapInArrow(_packed(common, buckets, percent if ordered else None), "bucket int, records binary")
+        return stored(packed.groupBy("bucket").applyInArrow(_tiles(percent), _TILE).distinct(), "shingle-tiles")
+
+    near = tiles(meeting.select("key", "n", F.col("key").alias("root"), "sample"), ordered=False)
+    links = _linked(near.withColumn("root", F.col("key")), classes, texts, width, percent, True)
+    roots = connected_components(links).withColumnRenamed("vertex", "key")
+    root = F.coalesce("root", "key")
+    rest = tiles(meeting.join(roots, "key", "left").select("key", "n", root.alias("root"), "rare"), ordered=True)
+    placed = rest.join(roots, "key", "left").withColumn("root", root)
     links = links.union(_linked(_with_visitors(placed), classes, texts, width, percent, False))
     roots = connected_components(links)
     named = classes.select("key", "doc_id").join(roots.withColumnRenamed("vertex", "key"), "key", "left").withColumn(
