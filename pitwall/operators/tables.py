@@ -2,13 +2,13 @@
 
 The partitioned writes only touch the partitions that change: new rows go in
 with dynamic partition overwrite, partitions a change leaves empty are dropped
-with ``ALTER TABLE ... DROP PARTITION``.  Partition values handed to the
-driver for such DDL are bounded by the partitions one change touches.
+with ``ALTER TABLE ... DROP PARTITION``, a bounded number per statement.
 """
 
 from __future__ import annotations
 
 import contextlib
+import itertools
 import threading
 from collections.abc import Iterator, Sequence
 
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import merge as M
+from pitwall.session import checkpoint_root
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Serializes partition overwrites of threads sharing one session, so no write
@@ -115,12 +116,15 @@ def overwrite_partitions(df: DataFrame, name: str, partition_column: str) -> Non
         ordered.write.insertInto(name, overwrite=True)
 
 
-def drop_partitions(spark: SparkSession, name: str, partition_column: str, values: Sequence) -> None:
-    """Drops the listed partitions (missing ones are ignored)."""
-    if not values:
-        return
-    specs = ", ".join(f"PARTITION ({partition_column} = {_sql_literal(v)})" for v in values)
-    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+def drop_partitions(values: DataFrame, name: str, partition_column: str, at_once: int = 500) -> None:
+    """Drops the partitions whose value is in ``values`` (missing ones are ignored).
+
+    The catalog needs each value by name, so they pass through in turn, ``at_once`` per statement.
+    """
+    rows = values.select(partition_column).distinct().toLocalIterator()
+    for batch in itertools.batched(rows, at_once):
+        specs = ", ".join(f"PARTITION ({partition_column} = {_sql_literal(r[0])})" for r in batch)
+        values.sparkSession.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
 
 
 def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> None:
@@ -133,42 +137,31 @@ def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> N
     if not table_exists(spark, name):
         overwrite_table(df, name, partition_column)
         return
-    values = [r[0] for r in df.select(partition_column).distinct().collect()]
-    drop_partitions(spark, name, partition_column, values)
+    drop_partitions(df, name, partition_column)
     target_cols = spark.table(name).columns
     clustered_for_write(df.select(*target_cols), partition_column).write.insertInto(name, overwrite=False)
 
 
-STATIC_PRUNING_LIMIT = 10_000
-
+def read_partitions(table: DataFrame, partition_column: str, values: DataFrame) -> DataFrame:
+    """The rows of ``table`` in the partitions that ``values`` names in its column ``partition_column``.
 
-def touched_partitions(df: DataFrame, partition_column: str, limit: int = STATIC_PRUNING_LIMIT) -> list | None:
-    """Distinct partition values of ``df``, or None when there are more than ``limit``.
-
-    Collected to the driver so the table scan can be pruned from the catalog
-    before any folder is listed (a runtime filter prunes only after every
-    partition folder has been listed).  At most ``limit + 1`` values are ever
-    collected; beyond that callers fall back to a runtime semi join.
+    The lowest and highest value bound the folders that are listed; within them the
+    broadcast values, one row per partition, prune the scan when it runs.
     """
-    rows = df.select(partition_column).distinct().limit(limit + 1).collect()
-    return None if len(rows) > limit else [r[0] for r in rows]
-
-
-def read_partitions(spark: SparkSession, name: str, partition_column: str, values: Sequence | None,
-                    values_df: DataFrame | None = None) -> DataFrame:
-    """The table's rows in the given partitions: listed values, or (when None) those of ``values_df``."""
-    table = spark.table(name)
-    if values is None:
-        return table.join(values_df.select(partition_column).distinct(), partition_column, "left_semi")
-    if not values:
-        return table.limit(0)
-    return table.filter(F.col(partition_column).isin(list(values)))
+    column = F.col(partition_column)
+    low, high, unnamed = values.agg(F.min(column), F.max(column), F.bool_or(column.isNull())).first()
+    between = column.between(F.lit(low), F.lit(high))
+    named = table.filter(between).join(F.broadcast(values.select(partition_column).filter(between).distinct()),
+                                       partition_column, "left_semi").select(table.columns)
+    return named.unionByName(table.filter(column.isNull())) if unnamed else named
 
 
-def _emptied(touched: DataFrame, new_rows: DataFrame, partition_column: str) -> list:
-    """Touched partitions without any new row (bounded by the partitions a change empties)."""
-    return [r[0] for r in touched.select(partition_column).distinct()
-            .join(new_rows.select(partition_column).distinct(), partition_column, "left_anti").collect()]
+def _emptied(touched: DataFrame, new_rows: DataFrame, partition_column: str) -> DataFrame:
+    """Touched partitions without any new row, settled now, before the table they are read from changes."""
+    checkpoint_root(touched.sparkSession)
+    return (touched.select(partition_column).distinct()
+            .join(new_rows.select(partition_column).distinct(), partition_column, "left_anti")
+            .filter(F.col(partition_column).isNotNull()).checkpoint())
 
 
 def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partition_column: str,
@@ -205,14 +198,14 @@ def _upsert_existing(spark: SparkSession, source: DataFrame, name: str, keys: Se
         old_homes = (spark.table(name).select(*keys, partition_column)
                      .join(source.select(*keys), list(keys), "left_semi").select(partition_column))
         incoming = incoming.unionByName(old_homes)
-    touched = touched_partitions(incoming, partition_column)
-    if touched == []:
+    if incoming.isEmpty():
         return
-    current = read_partitions(spark, name, partition_column, touched, incoming)
+    current = read_partitions(spark.table(name), partition_column, incoming)
     merged = M.upsert_all(current, source, keys)
-    emptied = _emptied(incoming, merged, partition_column) if moved_keys else []
+    emptied = _emptied(incoming, merged, partition_column) if moved_keys else None
     overwrite_partitions(merged, name, partition_column)
-    drop_partitions(spark, name, partition_column, emptied)
+    if emptied is not None:
+        drop_partitions(emptied, name, partition_column)
 
 
 def rewrite_changed_partitions(spark: SparkSession, name: str, partition_column: str,
@@ -225,18 +218,16 @@ def rewrite_changed_partitions(spark: SparkSession, name: str, partition_column:
     """
     hit = F.coalesce(condition, F.lit(False))
     matching = spark.table(name).filter(hit)
-    touched = touched_partitions(matching, partition_column)
-    if touched == []:
+    if matching.isEmpty():
         return
-    current = read_partitions(spark, name, partition_column, touched, matching)
+    current = read_partitions(spark.table(name), partition_column, matching)
     if delete:
         new_rows = M.delete_where(current, condition)
         emptied = _emptied(matching, new_rows, partition_column)
+        overwrite_partitions(new_rows, name, partition_column)
+        drop_partitions(emptied, name, partition_column)
     else:
-        new_rows = M.update_where(current, condition, update or {})
-        emptied = []
-    overwrite_partitions(new_rows, name, partition_column)
-    drop_partitions(spark, name, partition_column, emptied)
+        overwrite_partitions(M.update_where(current, condition, update or {}), name, partition_column)
 
 
 def register_location(spark: SparkSession, name: str, path: str, partitioned: bool = False,

@@ -196,12 +196,21 @@ def test_partition_overwrite_restores_session_mode(spark):
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before
 
 
-def test_read_partitions_semi_join_fallback(spark):
+def test_read_partitions_takes_only_the_named_ones(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS op_tests")
-    name = "op_tests.fallback"
+    name = "op_tests.named"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    TB.overwrite_table(spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "v int, p int"), name, "p")
+    TB.overwrite_table(spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, None)], "v int, p int"), name, "p")
     wanted = spark.createDataFrame([(1,), (3,), (3,)], "p int")
-    assert TB.touched_partitions(wanted, "p", limit=1) is None
-    rows = TB.read_partitions(spark, name, "p", None, wanted)
-    assert sorted(r.v for r in rows.collect()) == [1, 3]
+    assert sorted(r.v for r in TB.read_partitions(spark.table(name), "p", wanted).collect()) == [1, 3]
+    unnamed = spark.createDataFrame([(None,), (2,)], "p int")
+    assert sorted(r.v for r in TB.read_partitions(spark.table(name), "p", unnamed).collect()) == [2, 4]
+
+
+def test_partitions_are_dropped_in_several_statements(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS op_tests")
+    name = "op_tests.dropped"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    TB.overwrite_table(spark.range(7).selectExpr("id AS v", "id AS p"), name, "p")
+    TB.drop_partitions(spark.range(2, 9).withColumnRenamed("id", "p"), name, "p", at_once=2)
+    assert sorted(r.v for r in spark.table(name).collect()) == [0, 1]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from pitwall.operators import merge as M
+from pitwall.operators import tables as TB
 from pitwall.plans import analytics as A
 from pitwall.plans import ingestion as IN
 from pitwall.plans import reports as R
@@ -40,13 +40,14 @@ def test_delivery_filter_and_columns_reach_the_scan(spark, small_dir):
     assert not any("fastestLap" in line for line in scan)
 
 
-def test_upsert_reads_only_touched_partitions(spark, small_dir):
+def test_upsert_reads_only_touched_partitions(spark, small_dir, monkeypatch):
+    """The plan that the load itself writes: a range of folders, pruned further when it runs."""
     store = FeedStore(spark, small_dir)
     layers = Layers.fresh(spark, "test-plan")
     dates = store.delivery_dates()
     IN.ingest_feed(layers, store, FD.RESULTS, dates[0])
-    source = IN.delivery_rows(store, FD.RESULTS, dates[1])
-    target = spark.table(layers.processed("results"))
-    current = target.join(source.select("race_id").distinct(), "race_id", "left_semi")
-    merged = M.upsert_all(current, source, FD.RESULTS.keys)
-    assert "dynamicpruningexpression(race_id" in _plan(merged)
+    written = []
+    monkeypatch.setattr(TB, "overwrite_partitions", lambda rows, *_: written.append(rows._jdf.queryExecution().optimizedPlan().toString()))
+    IN.ingest_feed(layers, store, FD.RESULTS, dates[1])
+    pruned = next(line for line in written[0].splitlines() if "dynamicpruning#" in line)
+    assert "race_id" in pruned and ">=" in pruned and "<=" in pruned
