@@ -165,7 +165,7 @@ def _emptied(touched: DataFrame, new_rows: DataFrame, partition_column: str) ->
 
 
 def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partition_column: str,
-                      partition_follows_key: bool = False) -> None:
+                      partition_follows_key: bool = False, replaced: Column | None = None) -> None:
     """Update-all upsert of ``source`` into a partitioned table.
 
     The first call creates the table.  Later calls read only the partitions
@@ -176,6 +176,8 @@ def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partiti
     empty by that is dropped.  ``partition_follows_key`` declares that the
     partition value is a function of the key (a race's season), so matched
     rows always live in the source's partitions and no lookup is needed.
+    Rows of the touched partitions for which ``replaced`` is true go as well: a
+    repeated load names its own earlier rows without a key there, which no key can match.
     """
     spark = source.sparkSession
     if not table_exists(spark, name):
@@ -185,13 +187,13 @@ def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partiti
     # (memory, spilling to disk; lost blocks are recomputed from the plan).
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _upsert_existing(spark, source, name, keys, partition_column, partition_follows_key)
+        _upsert_existing(spark, source, name, keys, partition_column, partition_follows_key, replaced)
     finally:
         source.unpersist()
 
 
 def _upsert_existing(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str],
-                     partition_column: str, partition_follows_key: bool) -> None:
+                     partition_column: str, partition_follows_key: bool, replaced: Column | None) -> None:
     incoming = source.select(partition_column)
     moved_keys = partition_column not in keys and not partition_follows_key
     if moved_keys:
@@ -201,6 +203,8 @@ def _upsert_existing(spark: SparkSession, source: DataFrame, name: str, keys: Se
     if incoming.isEmpty():
         return
     current = read_partitions(spark.table(name), partition_column, incoming)
+    if replaced is not None:
+        current = M.delete_where(current, replaced)
     merged = M.upsert_all(current, source, keys)
     emptied = _emptied(incoming, merged, partition_column) if moved_keys else None
     overwrite_partitions(merged, name, partition_column)

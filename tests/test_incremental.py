@@ -136,3 +136,18 @@ def test_affected_seasons_are_whole_seasons(spark, small_dir):
     rr = S.race_results_state(store, first)
     years = {r.race_year for r in rr.filter(F.col("file_date") == first).select("race_year").distinct().collect()}
     assert got.count() == rr.filter(F.col("race_year").isin(list(years))).count()
+
+
+def test_repeated_refresh_leaves_race_results_as_they_were(spark, small_dir):
+    """Rows without a driver name have no key to match, yet are not inserted again."""
+    from pitwall.plans import presentation as P
+    from pitwall.plans.layers import Layers
+    from pitwall.sources.readers import FeedStore
+    store, layers = FeedStore(spark, small_dir), Layers.fresh(spark, "repeated")
+    first = store.delivery_dates()[0]
+    P.refresh_race_results(layers, P.FeedInputs(store), first)
+    columns = ["race_id", "driver_name", "team", "points"]
+    before = P.race_results_table(layers).select(columns).collect()
+    assert any(r.driver_name is None for r in before)
+    P.refresh_race_results(layers, P.FeedInputs(store), first)
+    assert sorted(before, key=str) == sorted(P.race_results_table(layers).select(columns).collect(), key=str)
