@@ -20,11 +20,11 @@ REPORTS = {
     **{name: getattr(reports, name) for name in (
         "dominant_drivers", "dominant_drivers_by_era", "dominant_teams", "dominant_teams_by_era", "ranked_drivers",
         "ranked_teams", "top_drivers_by_year", "top_teams_by_year", "season_champions", "results_totals",
-        "driver_season_points", "team_points_share")},
+        "driver_season_points", "team_points_share", "points_system_rescore")},
     **{name: getattr(analytics, name) for name in (
         "circuits_with_races", "fastest_laps_per_race", "driver_race_pace", "pit_stop_summary",
         "qualifying_to_finish", "driver_career_summary", "circuit_winners", "standings_after_each_round",
-        "teammate_qualifying_head_to_head",
+        "teammate_qualifying_head_to_head", "race_lap_chart",
         "constructor_standings_after_each_round", "teammate_head_to_head", "lap_position_changes",
         "lap_time_consistency", "qualifying_gap_to_pole", "grid_conversion_rates", "team_reliability",
         "race_winners", "pit_stop_time_loss", "approx_distinct_drivers_per_season", "approx_lap_time_quantiles")},
@@ -59,11 +59,12 @@ def main(argv: list[str] | None = None) -> int:
             df.show(50, truncate=False)
         return 0
 
-    from pitwall.plans import ingestion, presentation
+    from pitwall.plans import ingestion, presentation, stored
     from pitwall.sources.readers import FeedStore
     store = FeedStore(spark, args.source)
     layers = Layers(spark, args.root)
     layers.create()
+    stored.register_stored_tables(layers)
     if args.command == "reload":
         presentation.load_all_deliveries_into(layers, store, args.label).show(50, truncate=False)
     else:

@@ -71,13 +71,23 @@ def _sql_literal(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _registered_location(spark: SparkSession, name: str) -> str | None:
+    """Where an external table lies; None for a managed table or none."""
+    if not table_exists(spark, name):
+        return None
+    about = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return about["Location"] if about["Type"] == "EXTERNAL" else None
+
+
 def overwrite_table(df: DataFrame, name: str, partition_column: str | None = None,
                     path: str | None = None) -> None:
     """Replaces a table's contents (creating it if needed), optionally partitioned.
 
     Rows are clustered by the partition column first, so each partition is
-    written by one task as one file rather than one file per task.
+    written by one task as one file rather than one file per task.  A table
+    registered at a location stays there.
     """
+    path = path or _registered_location(df.sparkSession, name)
     writer_df = clustered_for_write(df, partition_column) if partition_column else df
     writer = writer_df.write.mode("overwrite").format("parquet")
     if partition_column:
@@ -234,15 +244,20 @@ def rewrite_changed_partitions(spark: SparkSession, name: str, partition_column:
         overwrite_partitions(M.update_where(current, condition, update or {}), name, partition_column)
 
 
-def register_location(spark: SparkSession, name: str, path: str, partitioned: bool = False,
+def register_location(spark: SparkSession, name: str, path: str, partitions: dict[str, str] | None = None,
                       file_format: str = "parquet") -> DataFrame:
     """Registers existing files as an external table, taking their schema.
 
-    For a partitioned folder the partitions are discovered and recorded, so
-    a new session can query tables written by an earlier one.
+    ``partitions`` gives the type of each partition column.  The partitions
+    are discovered and recorded, so a new session can query and change
+    tables written by an earlier one.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {file_format} LOCATION '{path}'")
-    if partitioned:
+    partitions = partitions or {}
+    schema = spark.read.format(file_format).load(path).schema
+    columns = ", ".join(f"`{f.name}` {partitions.get(f.name, f.dataType.simpleString())}" for f in schema)
+    by = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {file_format} {by} LOCATION '{path}'")
+    if partitions:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return spark.table(name)
 

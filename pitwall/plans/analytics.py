@@ -493,3 +493,40 @@ SELECT a.race_year, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS dr
 FROM c a JOIN c b ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id < b.driver_id
 GROUP BY a.race_year, a.constructor_id, a.driver_id, b.driver_id
 """
+
+
+def race_lap_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each car's elapsed time after every lap, its place, and the gaps to the leader and the car ahead.
+
+    Cars are compared at the same lap number.  A car with a lap missing has no
+    elapsed time from there on, and so neither place nor gaps.
+    """
+    laps = State(spark, source_dir).lap_times().select("race_id", "driver_id", "lap", "milliseconds")
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap")
+    counted = F.when(F.col("lap") >= 1, F.col("milliseconds"))
+    elapsed = laps.select(
+        "race_id", "driver_id", "lap",
+        F.when((F.col("lap") >= 1) & (F.count(counted).over(so_far) == F.col("lap")),
+               F.sum(counted).over(so_far)).cast("bigint").alias("elapsed_ms"))
+    cars = Window.partitionBy("race_id", "lap")
+    order = cars.orderBy(F.asc_nulls_last("elapsed_ms"))
+    ahead = F.max("elapsed_ms").over(order.rangeBetween(Window.unboundedPreceding, -1))
+    return elapsed.select(
+        "*", F.when(F.col("elapsed_ms").isNotNull(), F.rank().over(order)).cast("int").alias("place"),
+        (F.col("elapsed_ms") - F.min("elapsed_ms").over(cars)).alias("gap_to_leader_ms"),
+        (F.col("elapsed_ms") - ahead).alias("gap_ahead_ms"))
+
+
+RACE_LAP_CHART_SQL = f"""
+WITH l AS ({PROCESSED_LAP_TIMES_SQL}),
+e AS (SELECT a.race_id, a.driver_id, a.lap,
+             CASE WHEN a.lap >= 1 AND count(b.lap) = a.lap THEN CAST(sum(b.milliseconds) AS BIGINT) END AS elapsed_ms
+      FROM l a LEFT JOIN l b ON a.race_id = b.race_id AND a.driver_id = b.driver_id AND b.lap BETWEEN 1 AND a.lap
+      GROUP BY a.race_id, a.driver_id, a.lap)
+SELECT e.race_id, e.driver_id, e.lap, e.elapsed_ms,
+       CAST(CASE WHEN e.elapsed_ms IS NOT NULL THEN 1 + count(o.lap) END AS INTEGER) AS place,
+       e.elapsed_ms - coalesce(min(o.elapsed_ms), e.elapsed_ms) AS gap_to_leader_ms,
+       e.elapsed_ms - max(o.elapsed_ms) AS gap_ahead_ms
+FROM e LEFT JOIN e o ON e.race_id = o.race_id AND e.lap = o.lap AND o.elapsed_ms < e.elapsed_ms
+GROUP BY e.race_id, e.driver_id, e.lap, e.elapsed_ms
+"""

@@ -32,14 +32,15 @@ class Layers:
         layers.create()
         return layers
 
-    def _location(self, layer: str) -> str:
+    def location(self, layer: str) -> str:
+        """The folder of a layer's tables."""
         return f"{self.root.rstrip('/')}/{layer}"
 
     def create(self) -> None:
         """Creates the three databases at their locations if absent."""
         for db, layer in ((self.raw_db, "raw"), (self.processed_db, "processed"),
                           (self.presentation_db, "presentation")):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self._location(layer)}'")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{self.location(layer)}'")
 
     def reset(self) -> None:
         """Drops and recreates the processed and presentation layers before a full reload."""

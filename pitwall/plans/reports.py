@@ -11,7 +11,7 @@ feeds, for the test suite.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.ranking import global_rank, top_k_with_ties
@@ -188,7 +188,6 @@ def driver_season_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def team_points_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each team's share of the points scored in its season."""
-    from pyspark.sql import Window
     agg = (_race_results(spark, source_dir).groupBy("race_year", "team")
            .agg(F.sum(F.col("points").cast("double")).alias("team_points")))
     season = F.sum("team_points").over(Window.partitionBy("race_year"))
@@ -197,6 +196,28 @@ def team_points_share(spark: SparkSession, source_dir: str) -> DataFrame:
                                           F.col("team_points") / F.col("season_points")))
 
 
+def points_system_rescore(spark: SparkSession, source_dir: str,
+                          scale: tuple[int, ...] = tuple(range(10, 0, -1))) -> DataFrame:
+    """Season standings under one points scale for all eras, beside the official ones.
+
+    ``scale`` holds the points of places 1, 2 and so on; other places score 0.
+    """
+    rr = _race_results(spark, source_dir)
+    score = F.coalesce(F.get(F.array(*map(F.lit, scale)), F.col("position") - 1), F.lit(0))
+    points = F.sum(score).cast("bigint").alias("rescored_points")
+    place = Window.partitionBy("race_year").orderBy(F.desc("rescored_points"), F.desc("wins"))
+
+    def beside(standings: DataFrame, kind: str, name: str, nationality, rank) -> DataFrame:
+        return standings.select(
+            "race_year", F.lit(kind).alias("kind"), F.col(name).alias("name"), nationality.alias("driver_nationality"),
+            F.col("total_points").alias("official_points"), F.col("rank").alias("official_rank"), "wins",
+            "rescored_points", rank.over(place).cast("int").alias("rescored_rank"))
+
+    return beside(S.driver_standings_from(rr, points), "driver", "driver_name", F.col("driver_nationality"),
+                  F.dense_rank()).unionByName(
+        beside(S.constructor_standings_from(rr, points), "team", "team", F.lit(None).cast("string"), F.rank()))
+
+
 def driver_standings_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driver standings after the last delivery, computed from the feeds."""
     return S.driver_standings_from(_race_results(spark, source_dir))
@@ -272,6 +293,20 @@ SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, w
 FROM s
 """
 
+POINTS_SYSTEM_RESCORE_SQL = f"""
+WITH rr AS (SELECT *, CASE WHEN position BETWEEN 1 AND 10 THEN 11 - position ELSE 0 END AS score FROM ({RACE_RESULTS_SQL})),
+ds AS (SELECT s.*, (SELECT sum(score) FROM rr WHERE rr.race_year = s.race_year AND rr.driver_name IS NOT DISTINCT FROM s.driver_name
+                    AND rr.driver_nationality IS NOT DISTINCT FROM s.driver_nationality) AS new FROM ({DRIVER_STANDINGS_SQL}) s),
+cs AS (SELECT s.*, (SELECT sum(score) FROM rr WHERE rr.race_year = s.race_year AND rr.team IS NOT DISTINCT FROM s.team) AS new
+       FROM ({CONSTRUCTOR_STANDINGS_SQL}) s)
+SELECT race_year, 'driver' AS kind, driver_name AS name, driver_nationality, total_points AS official_points,
+       rank AS official_rank, wins, CAST(new AS BIGINT) AS rescored_points,
+       CAST(dense_rank() OVER (PARTITION BY race_year ORDER BY new DESC, wins DESC) AS INTEGER) AS rescored_rank FROM ds
+UNION ALL
+SELECT race_year, 'team', team, NULL, total_points, rank, wins, CAST(new AS BIGINT),
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY new DESC, wins DESC) AS INTEGER) FROM cs
+"""
+
 SEASON_CHAMPIONS_SQL = f"""
 WITH ds AS ({DRIVER_STANDINGS_SQL}), cs AS ({CONSTRUCTOR_STANDINGS_SQL})
 SELECT race_year, 'driver' AS kind, driver_name AS name, total_points, wins FROM ds WHERE rank = 1

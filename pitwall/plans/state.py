@@ -138,20 +138,20 @@ def race_results_from(results: DataFrame, races: DataFrame, circuits: DataFrame,
     return latest.select(*RACE_RESULTS_COLUMNS)
 
 
-def driver_standings_from(race_results: DataFrame) -> DataFrame:
-    """Season standings of drivers: points, wins and a dense rank per season."""
+def driver_standings_from(race_results: DataFrame, *more: Column) -> DataFrame:
+    """Season standings of drivers: points, wins, any ``more`` aggregates and a dense rank per season."""
     agg = (race_results.groupBy("race_year", "driver_name", "driver_nationality")
            .agg(F.sum(F.col("points").cast("double")).alias("total_points"),
-                F.count_if(F.col("position") == 1).alias("wins")))
+                F.count_if(F.col("position") == 1).alias("wins"), *more))
     w = Window.partitionBy("race_year").orderBy(F.desc("total_points"), F.desc("wins"))
     return agg.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
 
-def constructor_standings_from(race_results: DataFrame) -> DataFrame:
-    """Season standings of teams: wins, points and a rank with gaps per season."""
+def constructor_standings_from(race_results: DataFrame, *more: Column) -> DataFrame:
+    """Season standings of teams: wins, points, any ``more`` aggregates and a rank with gaps per season."""
     agg = (race_results.groupBy("race_year", "team")
            .agg(F.count_if(F.col("position") == 1).alias("wins"),
-                F.sum(F.col("points").cast("double")).alias("total_points")))
+                F.sum(F.col("points").cast("double")).alias("total_points"), *more))
     w = Window.partitionBy("race_year").orderBy(F.desc("total_points"), F.desc("wins"))
     return agg.withColumn("rank", F.rank().over(w).cast("int"))
 
