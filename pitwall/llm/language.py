@@ -153,9 +153,13 @@ def learn_languages(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
     None if no row has a language and a text.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
+    labelled = rows.select("doc_id", "lang").filter("lang is not null and doc_id is not null").filter(learn_from).distinct()
+    # The sample holds the lowest hashes of each language.  All hashes above twice the share it needs go before the sort, so a
+    # language with most of the rows is never gathered in one task.  The counts have one row for each language.
+    share = F.xxhash64("doc_id").cast("double") / 2.0 ** 64 + 0.5
+    low = labelled.join(F.broadcast(labelled.groupBy("lang").agg(F.count("*").alias("n"))), "lang").filter(share * F.col("n") <= 2 * sample + 100)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = rows.select("doc_id", "lang").filter("lang is not null and doc_id is not null").filter(learn_from).distinct().withColumn(
-        "place", F.row_number().over(order)).filter(F.col("place") <= sample).drop("place")
+    chosen = low.select("doc_id", "lang", F.row_number().over(order).alias("place")).filter(F.col("place") <= sample).drop("place")
     texts = rows.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
 
     def windows(batches):
