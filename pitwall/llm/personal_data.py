@@ -116,13 +116,16 @@ def undisguised(text: str) -> tuple[str, list[int], list[int]] | None:
 
 
 def find_disguised(text: str, plain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Identifiers that appear only without disguises, in source offsets; none overlaps one of ``plain``."""
+    """Identifiers that appear only without disguises, in source offsets; none lies wholly inside one of ``plain``.
+
+    One that reaches beyond a plain identifier is listed next to it: the plain one is then only a part of the whole.
+    """
     found = []
     if (clear := undisguised(text)) is not None:
         normal, starts, ends = clear
         for a, kind, b in find_identifiers(normal):
             start, end = starts[a], ends[b - 1]
-            if text[start:end] != normal[a:b] and all(end <= s or e <= start for s, _, e in plain):
+            if text[start:end] != normal[a:b] and not any(s <= start and end <= e for s, _, e in plain):
                 found.append((start, kind, end))
     return found
 

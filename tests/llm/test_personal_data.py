@@ -53,6 +53,18 @@ def test_disguises_are_found_in_place(text, kind, found):
     assert got == [(kind, found)]
 
 
+@pytest.mark.parametrize("text, plain, found", [
+    ("write to jane dot doe@example.com today", ["doe@example.com"], ["jane dot doe@example.com"]),
+    ("see jаne@example.com now", ["ne@example.com"], ["jаne@example.com"]),
+    ("jane@example.co dot uk", ["jane@example.co"], ["jane@example.co dot uk"]),
+    ("call +1 (555) 010-9999 – ask for Jane", ["+1 (555) 010-9999"], []),
+])
+def test_disguised_parts_around_a_plain_identifier_count(text, plain, found):
+    own = find_identifiers(text)
+    assert [text[a:b] for a, _, b in own] == plain
+    assert [text[a:b] for a, _, b in find_disguised(text, own)] == found
+
+
 def test_prose_is_left_alone():
     for text in ["They met at one. Dot said no at the time.", "Οδός и улица at home", "one two three", "the dot at the end (at) least"]:
         assert find_identifiers(text) == find_disguised(text, []) == []
