@@ -2,8 +2,8 @@
 
 ``STAGES`` names the steps in order.  Each takes ``(spark, docs, source_dir)``,
 works on all documents that its predecessor kept, and returns documents again,
-except for the last, which returns where every piece of text lies in the
-training sequences.
+except for the last, which returns the token ids of every piece of text and
+where it lies in the training sequences.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str)
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Packs the tokenised documents into sequences of 4096 tokens."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack(token_pieces(docs, path, with_ids=False))
+    return pack(token_pieces(docs, path))
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from pitwall.llm.packing import best_fit, pack, token_pieces
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -62,5 +63,12 @@ def test_pieces_hold_the_tokenizers_ids(spark):
         assert o2 == (o + n if s == s2 else 0) and o + n <= 100
 
 
+def test_packed_sequences_can_be_trained_on(spark):
+    texts = ["Hello, world's end!", "one two three"]
+    got = pack_sequences(spark, spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "").collect()
+    plain = Tokenizer.from_file(TOKENIZER)
+    assert {r.doc_id: r.ids for r in got} == {i: plain.encode(t, add_special_tokens=False).ids + [1] for i, t in enumerate(texts)}
+
+
 def test_empty_table(spark):
     assert pack(token_pieces(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER)).collect() == []
