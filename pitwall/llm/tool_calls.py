@@ -21,7 +21,8 @@ def call_depths(calls: DataFrame) -> DataFrame:
     """``(call_id, depth)``: how many calls stand before each one in its chain of ``after`` references.
 
     References to unknown calls count as none.  The distance covered doubles
-    in each round, so a chain of n calls takes log2(n) rounds.  Calls on or behind a cycle have a null depth.
+    in each round, so a chain of n calls takes log2(n) rounds,
+    and calls that reached their chain's start sit out the rest.  Calls on or behind a cycle have a null depth.
     """
     heads = calls.select("call_id", F.col("after").alias("up"))
     known = calls.select(F.col("call_id").alias("up"), F.lit(1).cast("long").alias("depth"))
@@ -31,8 +32,9 @@ def call_depths(calls: DataFrame) -> DataFrame:
     count = state.count()
     while state.filter("up is not null").limit(1).count() and covered <= count:
         above = state.select(F.col("call_id").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        state = stored(state.join(above, "up", "left").select(
-            "call_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")), "call-depths")
+        moved = state.filter("up is not null").join(above, "up", "left").select(
+            "call_id", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        state = stored(state.filter("up is null").unionByName(moved), "call-depths")
         covered *= 2
     return state.select("call_id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
 
