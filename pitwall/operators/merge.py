@@ -83,11 +83,11 @@ def upsert_all(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
     Written as ``target ANTI JOIN source-keys UNION source``: the target never
     has to be shuffled when the source keys are small enough to broadcast, and
     a NULL key never matches, so such target rows stay and such source rows
-    are inserted.  ``source`` must hold at most one row per key.
+    are inserted.  Several source rows for one key fail the job.
     """
     source_keys = source.select(*keys)
     kept = target.join(source_keys, _key_condition(target, source_keys, keys), "left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return kept.unionByName(fail_on_duplicate_keys(source, keys).select(*target.columns))
 
 
 def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],

@@ -2,22 +2,26 @@
 
 The partitioned writes only touch the partitions that change: new rows go in
 with dynamic partition overwrite, partitions a change leaves empty are dropped
-with ``ALTER TABLE ... DROP PARTITION``, a bounded number per statement.
+together with their rows, also where the table is only registered at a location.
 """
 
 from __future__ import annotations
 
 import contextlib
+import functools
 import itertools
+import operator
 import threading
 from collections.abc import Iterator, Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.operators import merge as M
-from pitwall.session import checkpoint_root
+from pitwall.session import new_run_dir
 
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 # Serializes partition overwrites of threads sharing one session, so no write
@@ -42,16 +46,18 @@ def dynamic_partition_overwrite(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_OVERWRITE_MODE, previous)
 
 
-def clustered_for_write(df: DataFrame, partition_column: str) -> DataFrame:
-    """Rows of each output partition gathered in one task, over all write slots.
+def clustered_for_write(df: DataFrame, partition_column: str, large_partitions: bool = False) -> DataFrame:
+    """Rows of each output partition gathered for the write, over all write slots.
 
-    Each partition is then written as one file.  The shuffle gets an explicit
+    Each partition is written by one task, as one file.  The shuffle gets an explicit
     partition count: adaptive execution would otherwise coalesce a small input
     into a couple of tasks, each writing thousands of partition files one
-    after another.
+    after another.  With ``large_partitions`` (seasons, which grow with the data, unlike races) adaptive execution instead splits a
+    partition over several tasks, and joins small ones, by their size.
     """
+    df = partition_column_last(df, partition_column)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return partition_column_last(df, partition_column).repartition(n, partition_column)
+    return df.hint("rebalance", n, partition_column) if large_partitions else df.repartition(n, partition_column)
 
 
 def partition_column_last(df: DataFrame, partition_column: str) -> DataFrame:
@@ -79,22 +85,33 @@ def _registered_location(spark: SparkSession, name: str) -> str | None:
     return about["Location"] if about["Type"] == "EXTERNAL" else None
 
 
+def _default_location(spark: SparkSession, name: str) -> str:
+    database, _, table = name.rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{table}"
+
+
 def overwrite_table(df: DataFrame, name: str, partition_column: str | None = None,
-                    path: str | None = None) -> None:
+                    path: str | None = None, large_partitions: bool = False) -> None:
     """Replaces a table's contents (creating it if needed), optionally partitioned.
 
-    Rows are clustered by the partition column first, so each partition is
-    written by one task as one file rather than one file per task.  A table
-    registered at a location stays there.
+    Rows are clustered by the partition column first, see :func:`clustered_for_write`.  A table
+    registered at a location stays there.  A new table whose folder already holds files, which a write that was stopped
+    leaves behind, takes the folder over and replaces them.
     """
-    path = path or _registered_location(df.sparkSession, name)
-    writer_df = clustered_for_write(df, partition_column) if partition_column else df
+    spark = df.sparkSession
+    path = path or _registered_location(spark, name)
+    writer_df = clustered_for_write(df, partition_column, large_partitions) if partition_column else df
     writer = writer_df.write.mode("overwrite").format("parquet")
     if partition_column:
         writer = writer.partitionBy(partition_column)
     if path:
         writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    try:
+        writer.saveAsTable(name)
+    except AnalysisException as error:
+        if path or error.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        writer.option("path", _default_location(spark, name)).saveAsTable(name)
 
 
 def create_table(df: DataFrame, name: str, partition_column: str | None = None,
@@ -114,27 +131,34 @@ def insert_select(df: DataFrame, name: str) -> None:
     df.write.insertInto(name, overwrite=False)
 
 
-def overwrite_partitions(df: DataFrame, name: str, partition_column: str) -> None:
+def overwrite_partitions(df: DataFrame, name: str, partition_column: str, large_partitions: bool = False) -> None:
     """Replaces only the partitions present in ``df``; creates the table on first use."""
     spark = df.sparkSession
     if not table_exists(spark, name):
-        overwrite_table(df, name, partition_column)
+        overwrite_table(df, name, partition_column, large_partitions=large_partitions)
         return
     target_cols = spark.table(name).columns
-    ordered = clustered_for_write(df.select(*target_cols), partition_column)
+    ordered = clustered_for_write(df.select(*target_cols), partition_column, large_partitions)
     with dynamic_partition_overwrite(spark):
         ordered.write.insertInto(name, overwrite=True)
 
 
 def drop_partitions(values: DataFrame, name: str, partition_column: str, at_once: int = 500) -> None:
-    """Drops the partitions whose value is in ``values`` (missing ones are ignored).
+    """Drops the partitions whose value is in ``values``, and their rows (missing ones are ignored).
 
-    The catalog needs each value by name, so they pass through in turn, ``at_once`` per statement.
+    The catalog needs each value by name, so they pass through in turn, ``at_once`` per statement.  For a table
+    registered at a location the catalog would only forget a partition, and its rows would be back once the
+    location is registered again.  There, each partition is first overwritten with nothing.
     """
+    spark = values.sparkSession
+    registered = _registered_location(spark, name) is not None
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in spark.table(name).schema if f.name != partition_column)
     rows = values.select(partition_column).distinct().toLocalIterator()
     for batch in itertools.batched(rows, at_once):
-        specs = ", ".join(f"PARTITION ({partition_column} = {_sql_literal(r[0])})" for r in batch)
-        values.sparkSession.sql(f"ALTER TABLE {name} DROP IF EXISTS {specs}")
+        specs = [f"PARTITION ({partition_column} = {_sql_literal(r[0])})" for r in batch]
+        for spec in specs if registered else ():
+            spark.sql(f"INSERT OVERWRITE TABLE {name} {spec} SELECT {nothing} WHERE false")
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(specs)}")
 
 
 def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> None:
@@ -152,30 +176,52 @@ def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> N
     clustered_for_write(df.select(*target_cols), partition_column).write.insertInto(name, overwrite=False)
 
 
+def _ranges(values: DataFrame, column: str, at_most: int = 64) -> Column | None:
+    """A filter of ``at_most`` ranges that together hold all ``values``; None if there are none but NULL.
+
+    The span from the lowest to the highest value is cut into equal bands, and each band that holds values gives the range of
+    those.  A few outlying values thus do not bring in all that lies between.  Values that are not whole numbers share one range.
+    """
+    band = F.lit(0)
+    if isinstance(values.schema[column].dataType, T.IntegralType):
+        low, high = values.agg(F.min(column), F.max(column)).first()
+        if low is not None:
+            band = F.floor((F.col(column).cast("double") - low) * at_most / (high - low + 1))
+    bands = values.filter(F.col(column).isNotNull()).groupBy(band.alias("band")).agg(F.min(column), F.max(column)).collect()
+    return functools.reduce(operator.or_, [F.col(column).between(F.lit(low), F.lit(high)) for _, low, high in sorted(bands)]) if bands else None
+
+
 def read_partitions(table: DataFrame, partition_column: str, values: DataFrame) -> DataFrame:
     """The rows of ``table`` in the partitions that ``values`` names in its column ``partition_column``.
 
-    The lowest and highest value bound the folders that are listed; within them the
-    broadcast values, one row per partition, prune the scan when it runs.
+    A bounded number of value ranges decides which folders are listed; within them the
+    values themselves, one row per partition, prune the scan when it runs.  ``values`` are read several times and should be stored.
     """
     column = F.col(partition_column)
-    low, high, unnamed = values.agg(F.min(column), F.max(column), F.bool_or(column.isNull())).first()
-    between = column.between(F.lit(low), F.lit(high))
-    named = table.filter(between).join(F.broadcast(values.select(partition_column).filter(between).distinct()),
-                                       partition_column, "left_semi").select(table.columns)
-    return named.unionByName(table.filter(column.isNull())) if unnamed else named
+    within = _ranges(values, partition_column)
+    unnamed = table.filter(column.isNull()) if values.filter(column.isNull()).limit(1).count() else None
+    if within is None:
+        return unnamed if unnamed is not None else table.filter(F.lit(False))
+    named = table.filter(within).join(values.select(partition_column).filter(within).distinct(),
+                                      partition_column, "left_semi").select(table.columns)
+    return named if unnamed is None else named.unionByName(unnamed)
+
+
+def _stored_values(rows: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column, settled now, before the table they are read from changes."""
+    values, path = rows.select(column).distinct(), new_run_dir(rows.sparkSession, "partition-values")
+    values.write.parquet(path)
+    return rows.sparkSession.read.schema(values.schema).parquet(path)
 
 
 def _emptied(touched: DataFrame, new_rows: DataFrame, partition_column: str) -> DataFrame:
-    """Touched partitions without any new row, settled now, before the table they are read from changes."""
-    checkpoint_root(touched.sparkSession)
-    return (touched.select(partition_column).distinct()
-            .join(new_rows.select(partition_column).distinct(), partition_column, "left_anti")
-            .filter(F.col(partition_column).isNotNull()).checkpoint())
+    """Touched partitions without any new row."""
+    return _stored_values(touched.filter(F.col(partition_column).isNotNull()).join(
+        new_rows.select(partition_column).distinct(), partition_column, "left_anti"), partition_column)
 
 
 def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partition_column: str,
-                      partition_follows_key: bool = False, replaced: Column | None = None) -> None:
+                      partition_follows_key: bool = False, replaced: Column | None = None, large_partitions: bool = False) -> None:
     """Update-all upsert of ``source`` into a partitioned table.
 
     The first call creates the table.  Later calls read only the partitions
@@ -191,53 +237,43 @@ def upsert_into_table(source: DataFrame, name: str, keys: Sequence[str], partiti
     """
     spark = source.sparkSession
     if not table_exists(spark, name):
-        overwrite_table(source, name, partition_column)
+        overwrite_table(M.fail_on_duplicate_keys(source, keys), name, partition_column, large_partitions=large_partitions)
         return
     # The source feeds the partition list, the anti join and the union: keep it
     # (memory, spilling to disk; lost blocks are recomputed from the plan).
     source = source.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _upsert_existing(spark, source, name, keys, partition_column, partition_follows_key, replaced)
+        touched = source.select(partition_column)
+        moved_keys = partition_column not in keys and not partition_follows_key
+        if moved_keys:
+            touched = touched.unionByName(spark.table(name).select(*keys, partition_column)
+                                          .join(source.select(*keys), list(keys), "left_semi").select(partition_column))
+        touched = _stored_values(touched, partition_column)
+        current = read_partitions(spark.table(name), partition_column, touched)
+        if replaced is not None:
+            current = M.delete_where(current, replaced)
+        merged = M.upsert_all(current, source, keys)
+        emptied = _emptied(touched, merged, partition_column) if moved_keys else None
+        overwrite_partitions(merged, name, partition_column, large_partitions)
+        if emptied is not None:
+            drop_partitions(emptied, name, partition_column)
     finally:
         source.unpersist()
 
 
-def _upsert_existing(spark: SparkSession, source: DataFrame, name: str, keys: Sequence[str],
-                     partition_column: str, partition_follows_key: bool, replaced: Column | None) -> None:
-    incoming = source.select(partition_column)
-    moved_keys = partition_column not in keys and not partition_follows_key
-    if moved_keys:
-        old_homes = (spark.table(name).select(*keys, partition_column)
-                     .join(source.select(*keys), list(keys), "left_semi").select(partition_column))
-        incoming = incoming.unionByName(old_homes)
-    if incoming.isEmpty():
-        return
-    current = read_partitions(spark.table(name), partition_column, incoming)
-    if replaced is not None:
-        current = M.delete_where(current, replaced)
-    merged = M.upsert_all(current, source, keys)
-    emptied = _emptied(incoming, merged, partition_column) if moved_keys else None
-    overwrite_partitions(merged, name, partition_column)
-    if emptied is not None:
-        drop_partitions(emptied, name, partition_column)
-
-
 def rewrite_changed_partitions(spark: SparkSession, name: str, partition_column: str,
                                condition: Column, update: dict[str, Column] | None = None,
                                delete: bool = False) -> None:
     """Applies an update or a delete to the rows matching ``condition``.
 
-    Only partitions holding a matching row are read and rewritten; partitions
+    One pass finds the partitions that hold a matching row, and only those are read again and rewritten; partitions
     a delete empties are dropped.
     """
-    hit = F.coalesce(condition, F.lit(False))
-    matching = spark.table(name).filter(hit)
-    if matching.isEmpty():
-        return
-    current = read_partitions(spark.table(name), partition_column, matching)
+    touched = _stored_values(spark.table(name).filter(F.coalesce(condition, F.lit(False))), partition_column)
+    current = read_partitions(spark.table(name), partition_column, touched)
     if delete:
         new_rows = M.delete_where(current, condition)
-        emptied = _emptied(matching, new_rows, partition_column)
+        emptied = _emptied(touched, new_rows, partition_column)
         overwrite_partitions(new_rows, name, partition_column)
         drop_partitions(emptied, name, partition_column)
     else:

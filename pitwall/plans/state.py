@@ -178,12 +178,14 @@ def scored_finishes(results: DataFrame, races: DataFrame, drivers: DataFrame, co
 
 
 def calculated_race_results_state(store: FeedStore, up_to: str | None = None,
-                                  data_source: str = DEFAULT_SOURCE, clock: Column | None = None) -> DataFrame:
+                                  data_source: str = DEFAULT_SOURCE, clock: Column | None = None,
+                                  origin: bool = False) -> DataFrame:
     """The scored top-ten table after every delivery up to ``up_to``.
 
     A pair first scored by delivery E keeps E's year, team and name; its
     position and scores come from the last delivery that scored it; it counts
-    as updated when more than one delivery scored it.  Rows never leave.
+    as updated when more than one delivery scored it.  Rows never leave.  With ``origin``, ``created_file_date`` names the
+    delivery that first scored the pair.
     """
     scored = scored_finishes(
         delivered_fact_rows(store, FD.RESULTS, up_to, data_source, clock),
@@ -196,13 +198,13 @@ def calculated_race_results_state(store: FeedStore, up_to: str | None = None,
     now = load_time(clock)
     agg = (scored.groupBy("driver_id", "race_id")
            .agg(F.min_by(first, "file_date").alias("f"), F.max_by(last, "file_date").alias("l"),
-                F.count(F.lit(1)).alias("n")))
+                F.count(F.lit(1)).alias("n"), F.min("file_date").alias("created_file_date")))
     return agg.select(
         F.col("f.race_year").alias("race_year"), F.col("f.team_name").alias("team_name"), "driver_id",
         F.col("f.driver_name").alias("driver_name"), "race_id", F.col("l.position").alias("position"),
         F.col("l.points").alias("points"), F.col("l.calculated_points").alias("calculated_points"),
         now.alias("created_date"),
-        F.when(F.col("n") > 1, now).cast("timestamp").alias("updated_date"))
+        F.when(F.col("n") > 1, now).cast("timestamp").alias("updated_date"), *["created_file_date"] * origin)
 
 
 class State:

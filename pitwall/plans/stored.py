@@ -30,7 +30,8 @@ PARTITION_TYPES = {"race_id": "bigint", "race_year": "int"}
 def register_stored_tables(layers: Layers) -> None:
     """Registers every stored table of both layers that the catalog does not know.
 
-    No stored file changes, and registering again does nothing.
+    No stored file changes, and registering again does nothing.  A folder without a finished file, left by a
+    write that was stopped, holds no table.
     """
     known = [("processed", f.table, f.partition) for f in FD.ALL_FEEDS] + [("processed", P.LOAD_LOG, None)]
     known += [("presentation", t, "race_year") for t in PRESENTATION_TABLES] + [("presentation", PUBLISHED, None)]
@@ -42,7 +43,7 @@ def register_stored_tables(layers: Layers) -> None:
             TB.register_location(layers.spark, name, f"{layers.location(layer)}/{table}",
                                  {partition: PARTITION_TYPES[partition]} if partition else None)
         except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
 
 

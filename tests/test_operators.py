@@ -214,3 +214,41 @@ def test_partitions_are_dropped_in_several_statements(spark):
     TB.overwrite_table(spark.range(7).selectExpr("id AS v", "id AS p"), name, "p")
     TB.drop_partitions(spark.range(2, 9).withColumnRenamed("id", "p"), name, "p", at_once=2)
     assert sorted(r.v for r in spark.table(name).collect()) == [0, 1]
+
+
+def test_outlying_values_do_not_widen_what_is_read(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS op_tests")
+    name = "op_tests.ranges"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    TB.overwrite_table(spark.range(1000).selectExpr("id AS v", "id AS p"), name, "p")
+    values = spark.createDataFrame([(3,), (990,), (995,), (999,)], "p bigint")
+    near = spark.table(name).filter(TB._ranges(values, "p")).count()
+    assert 4 <= near <= 20
+    assert sorted(r.v for r in TB.read_partitions(spark.table(name), "p", values).collect()) == [3, 990, 995, 999]
+    assert TB.read_partitions(spark.table(name), "p", values.filter("p < 0")).collect() == []
+
+
+def test_large_season_is_written_by_several_tasks(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS op_tests")
+    name = "op_tests.seasons"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    rows = spark.range(200_000).selectExpr("uuid() AS v", "if(id % 100 = 0, id % 7, 2000) AS race_year")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        TB.overwrite_table(rows, name, "race_year", large_partitions=True)
+    finally:
+        spark.conf.set(size, before)
+    files = spark.table(name).groupBy("race_year").agg(F.countDistinct("_metadata.file_path").alias("files"), F.count("*").alias("n")).collect()
+    assert sum(r.n for r in files) == 200_000
+    assert {r.race_year: r.files for r in files}[2000] > 3
+
+
+def test_several_source_rows_for_one_key_fail_the_upsert(spark):
+    ddl = "k bigint, v string"
+    target, twice = spark.createDataFrame([(1, "a")], ddl), spark.createDataFrame([(1, "b"), (1, "c")], ddl)
+    with pytest.raises(PySparkException):
+        M.upsert_all(target, twice, ["k"]).collect()
+    unnamed = spark.createDataFrame([(None, "b"), (None, "c")], ddl)
+    assert M.upsert_all(target, unnamed, ["k"]).count() == 3

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
+from pitwall.operators import tables as TB
+from pitwall.plans import ingestion as IN
 from pitwall.plans import presentation as P
 from pitwall.plans import reports as R
 from pitwall.plans import state as S
 from pitwall.plans import stored
+from pitwall.plans.layers import Layers
+from pitwall.session import run_suffix
 from pitwall.sources import feeds as FD
 from pitwall.sources.readers import FeedStore
 
@@ -36,3 +41,61 @@ def test_published_reports_equal_the_reports(spark, odd_dir):
     got = published.filter("report = 'ranked_teams'").selectExpr("name team_name", "total_races", "total_points", "rank team_rank")
     assert wanted.count() > 0
     assert_same_rows(got, spark_rows(wanted))
+
+
+def _as_new_process(layers: Layers) -> Layers:
+    """The same storage under databases that know none of its tables."""
+    suffix = run_suffix()
+    fresh = Layers(layers.spark, layers.root, f"raw_{suffix}", f"processed_{suffix}", f"presentation_{suffix}")
+    fresh.create()
+    stored.register_stored_tables(fresh)
+    return fresh
+
+
+def test_removed_rows_stay_away_in_later_processes(spark):
+    first = Layers.fresh(spark, "removed")
+    ddl = "qualify_id bigint, q1 string, race_id bigint"
+    load = lambda layers, rows: TB.upsert_into_table(spark.createDataFrame(rows, ddl), layers.processed("qualifying"), ["qualify_id"], "race_id")
+    load(first, [(1, "x", 10), (2, "y", 11)])
+    load(_as_new_process(first), [(2, "z", 12)])
+    third = _as_new_process(first).processed("qualifying")
+    assert sorted(map(tuple, spark.table(third).collect())) == [(1, "x", 10), (2, "z", 12)]
+    TB.rewrite_changed_partitions(spark, third, "race_id", F.col("q1") == "x", delete=True)
+    fourth = _as_new_process(first).processed("qualifying")
+    assert list(map(tuple, spark.table(fourth).collect())) == [(2, "z", 12)]
+    TB.drop_partitions_append(spark.createDataFrame([(3, "new", 12)], ddl), fourth, "race_id")
+    assert list(map(tuple, spark.table(_as_new_process(first).processed("qualifying")).collect())) == [(3, "new", 12)]
+
+
+def test_reload_survives_stops_within_deliveries(spark, small_dir, tmp_path, monkeypatch):
+    source = FeedStore(spark, small_dir)
+    dates = source.delivery_dates()[:2]
+    for feed in FD.ALL_FEEDS:
+        source.all_rows(feed).filter(F.col("file_date").isin(dates)).write.parquet(f"{tmp_path}/{feed.name}.parquet")
+    store = FeedStore(spark, str(tmp_path))
+    layers = Layers.fresh(spark, "stopped")
+
+    def stop_after(module, name, date, feed=None):
+        step = getattr(module, name)
+
+        def stopping(*args, **kwargs):
+            step(*args, **kwargs)
+            if date in args and (feed is None or feed in args):
+                raise InterruptedError
+        monkeypatch.setattr(module, name, stopping)
+        with pytest.raises(InterruptedError):
+            P.load_all_deliveries_into(layers, store)
+        monkeypatch.setattr(module, name, step)
+
+    for stop in ((IN, "ingest_feed", dates[0], FD.RESULTS), (P, "refresh_calculated_race_results", dates[0]),
+                 (IN, "ingest_feed", dates[1], FD.QUALIFYING), (P, "refresh_calculated_race_results", dates[1])):
+        stop_after(*stop)
+        layers = _as_new_process(layers)
+    assert P.load_all_deliveries_into(layers, store).count() == 2
+    for feed in FD.FACTS:
+        wanted = S.fact_state(store, feed).drop("ingestion_date")
+        assert_same_rows(IN.processed_table(layers, feed).select(wanted.columns), spark_rows(wanted))
+    for got, wanted in ((P.race_results_table(layers), S.race_results_state(store)),
+                        (P.calculated_table(layers), S.calculated_race_results_state(store))):
+        shape = [F.col(c).isNull().alias(c) if c in ("created_date", "updated_date") else F.col(c) for c in wanted.columns]
+        assert_same_rows(got.select(shape), spark_rows(wanted.select(shape)))
