@@ -10,22 +10,43 @@ from pitwall.llm.url_filter import judge_captures
 CALLS = "conv_id long, turn long, call_id string, name string, arguments string, after string"
 
 
+RESULTS = "conv_id long, call_id string, turn long, content string"
+PARAMETERS = "name string, parameter string, type string, required boolean"
+
+
 def test_tool_calls(spark):
-    calls = [(1, 0, "a", "find", '{"q":"x","n":1}', None), (1, 5, "a", "find", "{}", None), (1, 2, "b", "find", '{ "n" : 2.5, "q":"y", "z":{"b":1,"a":[1,2]}}', "a"),
-             (1, 4, "c", "nope", "[1]", "b"), (1, 5, "d", "find", "{bad", "e"), (1, 6, "e", "find", None, "d"), (2, 0, None, "find", "{}", None),
-             (2, 1, "f", "find", '{"n":3}', "elsewhere")] + [(3, i, f"g{i}", "find", '{"q":"x"}', f"g{i - 1}") for i in range(20)]
-    results = [("a", 1, 'he said "hi"\n'), ("a", 9, "later"), ("b", 3, None), (None, 1, "x")] + [(f"g{i}", i, "ok") for i in range(20)]
+    # calls and results made up for the test
+    calls = [(1, 0, "a", "find", '{"q":"x","n":1}', None), (1, 5, "a", "find", '{"q":"z"}', None), (1, 2, "b", "find", '{ "n" : 2.5, "q":"y", "z":{"b":1,"a":[1,2]}}', "a"),
+             (1, 4, "c", "nope", "[1]", "b"), (1, 5, "d", "find", "{bad", "e"), (1, 6, "e", "find", None, "d"), (2, 0, None, "find", '{"q":"x"}', None),
+             (2, 1, "a", "find", '{"n":3}', "elsewhere"), (None, 1, "a", "find", '{"q":"x"}', None)] + [(3, i, f"g{i}", "find", '{"q":"x"}', f"g{i - 1}") for i in range(20)]
+    results = [(1, "a", 1, 'he said "hi"\n'), (1, "a", 9, "later"), (1, "b", 3, None), (None, None, 1, "x"), (None, "a", 2, "ok"), (2, "c", 2, "stray")]
+    results += [(3, f"g{i}", i, "ok") for i in range(20)]
     parameters = [("find", "q", "string", True), ("find", "n", "integer", False), (None, "x", "string", True)]
-    got = {r.call_id: r for r in link_tool_calls(
-        spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, "call_id string, turn long, content string"),
-        spark.createDataFrame(parameters, "name string, parameter string, type string, required boolean")).collect()}
-    assert {k: (r.depth, r.problems) for k, r in got.items() if k < "g"} == {
-        "a": (0, []), "b": (1, ["unexpected z", "wrong type n"]), "c": (2, ["no result", "unknown tool", "unreadable arguments"]),
-        "d": (None, ["cyclic reference", "no result", "unreadable arguments"]), "e": (None, ["cyclic reference", "no result", "unreadable arguments"]),
-        "f": (0, ["missing q", "no result"])}
-    assert all(got[f"g{i}"].depth == i and got[f"g{i}"].valid for i in range(20))
-    assert got["a"].record == json.dumps({"arguments": {"n": 1, "q": "x"}, "call_id": "a", "name": "find", "result": 'he said "hi"\n'}, separators=(",", ":"))
-    assert got["b"].record == '{"arguments":{"n":2.5,"q":"y","z":{"a":[1,2],"b":1}},"call_id":"b","name":"find","result":null}'
+    df = spark.createDataFrame([(*c, "clash", "clash") for c in calls], CALLS + ", row string, depth string")
+    found = link_tool_calls(df, spark.createDataFrame(results, RESULTS), spark.createDataFrame(parameters, PARAMETERS)).collect()
+    assert len(found) == len(calls) + 3
+    assert sorted(((r.conv_id, r.call_id, r.turn, r.depth, r.linked, r.problems) for r in found if r.conv_id != 3), key=str) == sorted([
+        (1, "a", 0, 0, True, []), (1, "a", 5, 0, False, ["no result", "repeated identifier"]), (1, "b", 2, 1, True, ["unexpected z", "wrong type n"]),
+        (1, "c", 4, 2, False, ["no result", "unknown tool", "unreadable arguments"]),
+        (1, "d", 5, None, False, ["cyclic reference", "no result", "unreadable arguments"]),
+        (1, "e", 6, None, False, ["cyclic reference", "no result", "unreadable arguments"]),
+        (2, None, 0, 0, False, ["no identifier", "no result"]), (2, "a", 1, 0, False, ["missing q", "no result"]), (None, "a", 1, 0, True, []),
+        (1, "a", 9, None, False, ["no call", "repeated identifier"]), (None, None, 1, None, False, ["no call", "no identifier"]),
+        (2, "c", 2, None, False, ["no call"])], key=str)
+    got = {(r.conv_id, r.call_id): r for r in found if r.linked}
+    assert all(got[3, f"g{i}"].depth == i and got[3, f"g{i}"].valid for i in range(20))
+    assert got[1, "a"].record == json.dumps({"arguments": {"n": 1, "q": "x"}, "call_id": "a", "name": "find", "result": 'he said "hi"\n'}, separators=(",", ":"))
+    assert got[1, "b"].record == '{"arguments":{"n":2.5,"q":"y","z":{"a":[1,2],"b":1}},"call_id":"b","name":"find","result":null}'
+
+
+def test_very_long_and_empty_tool_tables(spark):
+    parameters = spark.createDataFrame([("find", "q", "string", True)], PARAMETERS)
+    calls = spark.createDataFrame([(1, 0, "a", "find", '{"q":"x"}', None)], CALLS)
+    size = 20_500_000
+    results = spark.createDataFrame([(1, "a", 1)], "conv_id long, call_id string, turn long").selectExpr("*", f"repeat('x', {size}) AS content")
+    row = link_tool_calls(calls, results, parameters).selectExpr("valid", "length(record) AS chars", "right(record, 4) AS ending").first()
+    assert row.valid and row.chars == size + len('{"arguments":{"q":"x"},"call_id":"a","name":"find","result":""}') and row.ending == 'xx"}'
+    assert link_tool_calls(calls.limit(0), results.limit(0), parameters.limit(0)).collect() == []
 
 
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
