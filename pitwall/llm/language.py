@@ -8,6 +8,7 @@ labelled texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.wordhash import LOWER, text_blocks
 
 UNKNOWN = "und"
+PIECE_BYTES = 40
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -103,8 +105,8 @@ class ByteTagger:
             slopes[f"table{d}"], slopes[f"state{d}"] = table, weight
         return float(loss), slopes
 
-    def train(self, windows: list[bytes], languages: np.ndarray, steps: int = 260, batch: int = 256, length: int = 40, seed: int = 5) -> None:
-        """Fit on random stretches of the windows, as many of each language."""
+    def train(self, texts: list[list[bytes]], languages: np.ndarray, steps: int = 260, batch: int = 256, length: int = 40, seed: int = 5) -> None:
+        """Fit on random stretches of the texts, each given in pieces, as many of each language."""
         rng = np.random.default_rng(seed)
         by_language = [np.flatnonzero(languages == k) for k in range(len(self.languages))]
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
@@ -113,7 +115,8 @@ class ByteTagger:
             wanted = np.arange(batch) % len(by_language)
             rows, used = np.full((length, batch), 32, dtype=np.uint8), np.zeros((length, batch), dtype=np.float32)
             for i, k in enumerate(wanted):
-                text = windows[rng.choice(by_language[k])]
+                pieces = texts[rng.choice(by_language[k])]
+                text = pieces[rng.integers(len(pieces))]
                 size = int(rng.integers(6, length + 1))
                 at = int(rng.integers(0, max(1, len(text) - size + 1)))
                 own = np.frombuffer(text[at:at + size], dtype=np.uint8)
@@ -147,10 +150,11 @@ class ByteTagger:
 
 
 def learn_languages(docs: DataFrame, learn_from: Column, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
-                    sample: int = 1000) -> ByteTagger | None:
+                    sample: int = 1000, pieces: int = 16) -> ByteTagger | None:
     """Train on at most ``sample`` texts of each language, among the rows where ``learn_from``, a condition on ``doc_id``, holds.
 
-    None if no row has a language and a text.
+    Of a text too long to be sent whole, ``pieces`` stretches are drawn from all over it; training itself reads stretches no
+    longer than these.  Rows that share an id and a language count as one.  None if no row has a language and a text.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(language_column).alias("lang"), F.col(text_column).alias("text"))
     labelled = rows.select("doc_id", "lang").filter("lang is not null and doc_id is not null").filter(learn_from).distinct()
@@ -162,18 +166,22 @@ def learn_languages(docs: DataFrame, learn_from: Column, id_column: str = "doc_i
     chosen = low.select("doc_id", "lang", F.row_number().over(order).alias("place")).filter(F.col("place") <= sample).drop("place")
     texts = rows.join(F.broadcast(chosen), ["doc_id", "lang"]).select("lang", "text")
 
-    def windows(batches):
+    def draw(batches):
         for batch in batches:
-            texts = [(t.as_py() or "").encode().translate(LOWER.tobytes()) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array([t[len(t) // 3:][:400] if len(t) > 600 else t for t in texts], pa.binary())],
-                                  names=["lang", "window"])
-
-    found = texts.mapInArrow(windows, "lang string, window binary").filter("length(window) > 0").toPandas().sort_values(["lang", "window"])
+            drawn = []
+            for text in batch.column(1):
+                data = (text.as_py() or "").encode().translate(LOWER.tobytes())
+                starts = np.random.default_rng(zlib.crc32(data)).integers(0, max(1, len(data) - PIECE_BYTES), pieces)
+                drawn.append([data[a:a + PIECE_BYTES] for a in starts.tolist()] if len(data) > pieces * PIECE_BYTES else [data])
+            yield pa.record_batch([batch.column(0), pa.array(drawn, pa.list_(pa.binary()))], names=["lang", "pieces"])
+
+    found = texts.mapInArrow(draw, "lang string, pieces array<binary>").filter("length(pieces[0]) > 0").toPandas()
     if not len(found):
         return None
+    found = found.assign(order=[bytes(p[0]) for p in found["pieces"]]).sort_values(["lang", "order"])
     languages = sorted(found["lang"].unique())
     model = ByteTagger(languages)
-    model.train([bytes(w) for w in found["window"]], np.searchsorted(languages, found["lang"].to_numpy(dtype=str)))
+    model.train([[bytes(p) for p in own] for own in found["pieces"]], np.searchsorted(languages, found["lang"].to_numpy(dtype=str)))
     return model
 
 

@@ -45,6 +45,14 @@ def test_languages_of_held_out_texts(spark):
     assert identify_languages(none, learn_languages(none, F.lit(True))).collect() == []
 
 
+def test_languages_are_learned_from_all_of_a_long_text(spark):
+    # only the ends of the texts, far from each other, tell the languages apart
+    rows = [(i, "0 " * 3000 * (i % 3) + " ".join(WORDS[lang]) * 60 + " 0" * 3000 * (2 - i % 3), lang) for i in range(60) for lang in WORDS]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    short = spark.createDataFrame([(lang, " ".join(words), "clash") for lang, words in WORDS.items()], "lang string, text string, lang_pred string")
+    assert all(r.lang == r.lang_pred for r in identify_languages(short, learn_languages(df, F.lit(True))).collect())
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     vocabulary = WORDS["aa"] + WORDS["bb"]
