@@ -53,6 +53,8 @@ def test_hits_equal_brute_force(spark):
     assert [(r.n_words, r.n_hit, r["items"]) for r in got] == [brute_force(t, items, 6) for t in texts]
     assert got[61].text.startswith("start, ") and got[61].text.endswith(". The end")
     assert got[62].text is None
+    in_parts = remove_benchmark_passages(df, spark.createDataFrame(items, "item_id long, text string"), width=6, part_bytes=150).collect()
+    assert sorted(in_parts, key=lambda r: r.doc_id) == got
 
 
 @pytest.mark.parametrize("items", [[], [(1, "some words here")]])
