@@ -4,6 +4,7 @@ Commands:
 
 * ``reload --source DIR --root DIR``: reset both layers and load every delivery (resumes after a stop);
 * ``load --source DIR --root DIR --date D``: load one delivery and refresh the presentation layer;
+  with ``--files``, DIR holds delivery folders with the CSV and JSON files instead of one Parquet table per feed;
 * ``report NAME --source DIR [--out PATH]``: run a report or analytic query and print or save it.
 """
 
@@ -42,6 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     for p in (reload_, load):
         p.add_argument("--source", required=True, help="folder with one <feed>.parquet per feed")
         p.add_argument("--root", required=True, help="storage root of the layers")
+        p.add_argument("--files", action="store_true", help="the source holds one folder of CSV and JSON files per delivery date")
         p.add_argument("--label", default="racing_feed", help="data_source label")
     load.add_argument("--date", required=True, help="delivery date (file_date)")
     report = sub.add_parser("report")
@@ -60,8 +62,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     from pitwall.plans import ingestion, presentation, stored
-    from pitwall.sources.readers import FeedStore
-    store = FeedStore(spark, args.source)
+    from pitwall.sources.readers import FeedStore, LandingStore
+    store = (LandingStore if args.files else FeedStore)(spark, args.source)
     layers = Layers(spark, args.root)
     layers.create()
     stored.register_stored_tables(layers)

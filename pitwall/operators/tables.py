@@ -176,19 +176,19 @@ def drop_partitions_append(df: DataFrame, name: str, partition_column: str) -> N
     clustered_for_write(df.select(*target_cols), partition_column).write.insertInto(name, overwrite=False)
 
 
-def _ranges(values: DataFrame, column: str, at_most: int = 64) -> Column | None:
-    """A filter of ``at_most`` ranges that together hold all ``values``; None if there are none but NULL.
+def _within(values: DataFrame, column: str, at_most: int = 64) -> Column:
+    """A filter of ``at_most`` ranges, and NULL if need be, that together hold all ``values``.
 
     The span from the lowest to the highest value is cut into equal bands, and each band that holds values gives the range of
     those.  A few outlying values thus do not bring in all that lies between.  Values that are not whole numbers share one range.
     """
-    band = F.lit(0)
-    if isinstance(values.schema[column].dataType, T.IntegralType):
-        low, high = values.agg(F.min(column), F.max(column)).first()
-        if low is not None:
-            band = F.floor((F.col(column).cast("double") - low) * at_most / (high - low + 1))
-    bands = values.filter(F.col(column).isNotNull()).groupBy(band.alias("band")).agg(F.min(column), F.max(column)).collect()
-    return functools.reduce(operator.or_, [F.col(column).between(F.lit(low), F.lit(high)) for _, low, high in sorted(bands)]) if bands else None
+    low, high, unnamed = values.agg(F.min(column), F.max(column), F.bool_or(F.col(column).isNull())).first()
+    bands = [] if low is None else [(0, low, high)]
+    if bands and low != high and isinstance(values.schema[column].dataType, T.IntegralType):
+        band = F.floor((F.col(column).cast("double") - low) * at_most / (high - low + 1))
+        bands = values.filter(F.col(column).isNotNull()).groupBy(band).agg(F.min(column), F.max(column)).collect()
+    ranges = [F.col(column).between(F.lit(low), F.lit(high)) for _, low, high in sorted(bands)]
+    return functools.reduce(operator.or_, ranges + [F.col(column).isNull()] * bool(unnamed), F.lit(False))
 
 
 def read_partitions(table: DataFrame, partition_column: str, values: DataFrame) -> DataFrame:
@@ -198,13 +198,10 @@ def read_partitions(table: DataFrame, partition_column: str, values: DataFrame)
     values themselves, one row per partition, prune the scan when it runs.  ``values`` are read several times and should be stored.
     """
     column = F.col(partition_column)
-    within = _ranges(values, partition_column)
-    unnamed = table.filter(column.isNull()) if values.filter(column.isNull()).limit(1).count() else None
-    if within is None:
-        return unnamed if unnamed is not None else table.filter(F.lit(False))
-    named = table.filter(within).join(values.select(partition_column).filter(within).distinct(),
-                                      partition_column, "left_semi").select(table.columns)
-    return named if unnamed is None else named.unionByName(unnamed)
+    within = _within(values, partition_column)
+    named = table.filter(within & column.isNotNull()).join(
+        values.select(partition_column).filter(within & column.isNotNull()).distinct(), partition_column, "left_semi")
+    return named.select(table.columns).unionByName(table.filter(within & column.isNull()))
 
 
 def _stored_values(rows: DataFrame, column: str) -> DataFrame:

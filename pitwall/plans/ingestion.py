@@ -15,7 +15,7 @@ from pitwall.operators import tables as TB
 from pitwall.plans.layers import Layers
 from pitwall.plans.shaping import DEFAULT_SOURCE, processed_columns, processed_rows
 from pitwall.sources import feeds as FD
-from pitwall.sources.readers import FeedStore
+from pitwall.sources.readers import FeedStore, LandingStore
 
 
 def delivery_rows(store: FeedStore, feed: FD.Feed, file_date: str, data_source: str = DEFAULT_SOURCE,
@@ -81,6 +81,26 @@ def table_counts(layers: Layers, file_date: str) -> DataFrame:
     return out
 
 
+def table_contents(layers: Layers) -> DataFrame:
+    """Rows, NULL values and characters of text in each processed table, load columns left out, to compare two loads by."""
+    out = None
+    for feed in FD.ALL_FEEDS:
+        table = processed_table(layers, feed).drop("ingestion_date", "data_source", "file_date")
+        texts = [F.length(f.name) for f in table.schema if f.dataType.typeName() == "string"]
+        total = lambda values: F.coalesce(F.sum(sum((F.coalesce(v, F.lit(0)) for v in values), F.lit(0)).cast("bigint")), F.lit(0))
+        part = table.agg(F.lit(feed.table).alias("table_name"), F.count(F.lit(1)).alias("row_count"),
+                         total([F.col(c).isNull().cast("int") for c in table.columns]).alias("null_count"), total(texts).alias("text_length"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def load_files_into(layers: Layers, store: LandingStore, data_source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Loads the CSV and JSON files of every delivery folder, in date order, into the processed tables; returns their contents in figures."""
+    for file_date in store.delivery_dates():
+        ingest_delivery_into(layers, store, file_date, data_source)
+    return table_contents(layers)
+
+
 def bootstrap_processed(layers: Layers, store: FeedStore, up_to: str, data_source: str = DEFAULT_SOURCE) -> None:
     """Writes the processed layer as it stands after ``up_to`` in one pass per table.
 

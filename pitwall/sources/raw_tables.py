@@ -23,8 +23,8 @@ def register_feed_table(spark: SparkSession, database: str, feed: FD.Feed, locat
     name = f"{database}.{feed.name}"
     options = [f"path '{location}'"]
     if feed.file_format == "csv":
-        options.append(f"header '{str(feed.header).lower()}'")
-    if feed.multiline:
+        options += [f"header '{str(feed.header).lower()}'", """escape '"'""", r"lineSep '\n'", r"nullValue '\0'"]
+    if feed.multiline or feed.header and feed.file_format == "csv":
         options.append("multiLine 'true'")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({feed.ddl}) USING {feed.file_format.upper()} "

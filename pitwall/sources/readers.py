@@ -16,15 +16,20 @@ from pyspark.sql import types as T
 from pitwall.sources.feeds import Feed
 
 
+#: Delivered CSV files double a quote within quotes, and tell a missing value (nothing) from an empty text (``""``): a missing one
+#: reads as this character, which no text holds, and is then NULL.
+CSV_OPTIONS = {"escape": '"', "lineSep": "\n", "nullValue": "\0"}
+
+
 def read_csv_with_schema(spark: SparkSession, path: str, schema: T.StructType | str,
                          header: bool = True) -> DataFrame:
-    """CSV read by position against a declared schema (header line skipped)."""
-    return spark.read.schema(schema).option("header", header).csv(path)
+    """CSV read by position against a declared schema (header line skipped); quoted texts may span lines."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, header=header, multiLine=True).csv(path)
 
 
 def read_csv_glob(spark: SparkSession, pattern: str, schema: T.StructType | str) -> DataFrame:
-    """Many headerless CSV files matched by a glob, read as one DataFrame."""
-    return spark.read.schema(schema).option("header", False).csv(pattern)
+    """Many headerless CSV files matched by a glob, read as one DataFrame; large files are split, so no text may span lines."""
+    return spark.read.schema(schema).options(**CSV_OPTIONS, header=False).csv(pattern)
 
 
 def read_csv_untyped(spark: SparkSession, uri: str) -> DataFrame:
@@ -56,16 +61,6 @@ def read_json_infer_schema(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
 
 
-def read_path(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """A table stored at a path, partition columns included."""
-    return spark.read.format(file_format).load(path)
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A catalog table by (case-insensitive) name."""
-    return spark.table(name)
-
-
 def read_delivered_files(spark: SparkSession, landing_root: str, file_date: str, feed: Feed) -> DataFrame:
     """One feed of one delivery from its dated folder, in the feed's native format."""
     base = f"{landing_root.rstrip('/')}/{file_date}/{feed.path}"
@@ -134,13 +129,19 @@ class LandingStore:
 
     Offers the same ``delivery`` / ``delivery_dates`` interface as
     :class:`FeedStore`, so every load job can read either.  The delivery dates
-    are given by the caller (for example from the landing zone's listing).
+    are those of the folders that hold circuits, which every delivery brings, unless the caller gives them.
     """
 
-    def __init__(self, spark: SparkSession, landing_root: str, dates: list[str]):
+    def __init__(self, spark: SparkSession, landing_root: str, dates: list[str] | None = None):
         self.spark = spark
         self.landing_root = landing_root.rstrip("/")
-        self.dates = sorted(dates)
+        self.dates = self._delivered_dates() if dates is None else sorted(dates)
+
+    def _delivered_dates(self) -> list[str]:
+        from pitwall.sources.feeds import CIRCUITS
+        files = self.spark.read.format("binaryFile").load(f"{self.landing_root}/*/{CIRCUITS.path}")
+        found = files.select(F.regexp_extract("path", f"([^/]+)/{CIRCUITS.path}", 1).alias("file_date")).distinct()
+        return sorted(r.file_date for r in found.collect())
 
     def delivery(self, feed: Feed, file_date: str) -> DataFrame:
         return read_delivered_files(self.spark, self.landing_root, file_date, feed)

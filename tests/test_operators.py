@@ -222,7 +222,7 @@ def test_outlying_values_do_not_widen_what_is_read(spark):
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     TB.overwrite_table(spark.range(1000).selectExpr("id AS v", "id AS p"), name, "p")
     values = spark.createDataFrame([(3,), (990,), (995,), (999,)], "p bigint")
-    near = spark.table(name).filter(TB._ranges(values, "p")).count()
+    near = spark.table(name).filter(TB._within(values, "p")).count()
     assert 4 <= near <= 20
     assert sorted(r.v for r in TB.read_partitions(spark.table(name), "p", values).collect()) == [3, 990, 995, 999]
     assert TB.read_partitions(spark.table(name), "p", values.filter("p < 0")).collect() == []

@@ -71,6 +71,20 @@ def test_csv_with_schema(spark, landing):
     assert rows[2].alt is None          # \N in an INT column becomes NULL
 
 
+def test_csv_texts_survive(spark, tmp_path):
+    # made up for the test: texts that a careless reader changes
+    texts = ['""', '" a "', '"say ""hi"", now"', '"two\nlines"', '"back\\"', "NULL", ""]
+    (tmp_path / "2024-01-07").mkdir()
+    (tmp_path / "2024-01-07" / "circuits.csv").write_text(
+        "circuitId,circuitRef,name,location,country,lat,lng,alt,url\n" + "".join(f"{i},r,{t},l,c,,1.5,,u\n" for i, t in enumerate(texts)))
+    want = ["", " a ", 'say "hi", now', "two\nlines", "back\\", "NULL", None]
+    rows = sorted(RD.read_delivered_files(spark, str(tmp_path), "2024-01-07", FD.CIRCUITS).collect())
+    assert [r.name for r in rows] == want and all(r.lat is None and r.alt is None and r.lng == 1.5 for r in rows)
+    spark.sql("CREATE DATABASE IF NOT EXISTS raw_texts")
+    name = raw_tables.register_feed_table(spark, "raw_texts", FD.CIRCUITS, f"{tmp_path}/2024-01-07/circuits.csv")
+    assert sorted(spark.table(name).collect()) == rows
+
+
 def test_race_start_times(spark, landing):
     raw = RD.read_delivered_files(spark, landing, "2024-01-07", FD.RACES)
     rows = {r.race_id: r.race_timestamp for r in processed_rows(FD.RACES, raw, None, "2024-01-07").collect()}
@@ -124,10 +138,11 @@ def test_raw_tables_register_and_keep_files(spark, landing):
 
 
 def test_landing_store_feeds_the_loads(spark, landing):
-    store = RD.LandingStore(spark, landing, ["2024-01-07"])
+    store = RD.LandingStore(spark, landing)
+    assert store.delivery_dates() == ["2024-01-07"]
     layers = Layers.fresh(spark, "test-landing")
-    for feed in FD.ALL_FEEDS:
-        IN.ingest_feed(layers, store, feed, "2024-01-07")
+    contents = {r.table_name: r for r in IN.load_files_into(layers, store).collect()}
+    assert len(contents) == 8 and contents["constructors"].text_length == len("mercedesMercedesGerman")
     assert IN.processed_table(layers, FD.PIT_STOPS).count() == 2
     assert IN.processed_table(layers, FD.QUALIFYING).count() == 2
     races = IN.processed_table(layers, FD.RACES)
