@@ -13,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pitwall.plans import analytics, quality, reports
+from pitwall.plans import analytics, audits, quality, reports
 from pitwall.plans.layers import Layers
 from pitwall.session import build_session
 
@@ -29,6 +29,8 @@ REPORTS = {
         "constructor_standings_after_each_round", "teammate_head_to_head", "lap_position_changes",
         "lap_time_consistency", "qualifying_gap_to_pole", "grid_conversion_rates", "team_reliability",
         "race_winners", "pit_stop_time_loss", "approx_distinct_drivers_per_season", "approx_lap_time_quantiles")},
+    **{name: getattr(audits, name) for name in (
+        "retirement_causes", "season_reconciliation", "result_corrections", "stint_pace", "cross_feed_conflicts")},
     **{name: getattr(quality, name) for name in (
         "feed_quality_report", "late_rows_by_delivery", "duplicate_result_keys", "delivery_row_counts",
         "describe_circuits", "preview_rows")},

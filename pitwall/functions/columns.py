@@ -63,12 +63,6 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def is_placeholder(value: Column | str) -> Column:
-    """True for the feeds' two-character ``\\N`` no-value placeholder."""
-    v = F.col(value) if isinstance(value, str) else value
-    return v == F.lit("\\N")
-
-
 def lower_median(column: str) -> Column:
     """The value at position ceil(n/2) in ascending order (an exact aggregate)."""
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")

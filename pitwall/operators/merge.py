@@ -129,10 +129,3 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:
     """Removes rows where ``condition`` is true; rows where it is NULL stay."""
     return df.filter(~F.coalesce(condition, F.lit(False)))
-
-
-def insert_missing(current: DataFrame, older: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Insert-only merge: rows of ``older`` whose key is absent now are added back;
-    current rows are left as they are."""
-    missing = older.join(current.select(*keys), list(keys), "left_anti")
-    return current.unionByName(missing.select(*current.columns))

@@ -68,8 +68,3 @@ def top_k_with_ties(df: DataFrame, value: str, k: int, descending: bool = True)
     threshold = kth_best(df, value, k, descending)
     cond = F.col(value) >= threshold if descending else F.col(value) <= threshold
     return df.filter(cond)
-
-
-def top_n_preview(df: DataFrame, order: Sequence[Column | str], n: int = 10) -> DataFrame:
-    """The first ``n`` rows by ``order`` (a distributed top-n)."""
-    return df.orderBy(*order).limit(n)

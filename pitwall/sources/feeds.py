@@ -140,11 +140,14 @@ QUALIFYING = Feed(
     load="upsert", keys=("qualify_id",), raw_keys=("qualifyId",), partition="race_id", multiline=True,
     reject_conflicts=True, id_columns=("qualifyId", "raceId", "driverId", "constructorId"))
 
+#: What the status ids of results mean; only looked up, never loaded into a table.
+STATUS = Feed(
+    name="status", table="status", ddl="statusId BIGINT, status STRING", file_format="csv", path="status.csv",
+    renames=(("statusId", "status_id"), ("status", "status")), load="replace", keys=("status_id",), raw_keys=("statusId",))
+
 DIMENSIONS = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS)
 FACTS = (RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)
 ALL_FEEDS = (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)
-BY_NAME = {f.name: f for f in ALL_FEEDS}
-BY_TABLE = {f.table: f for f in ALL_FEEDS}
 
 # Which dimension feed an id column refers to.
 REFERENCES = {"raceId": RACES, "driverId": DRIVERS, "constructorId": CONSTRUCTORS, "circuitId": CIRCUITS}
