@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.llm.hot_keys import look_up
+from pitwall.llm.store import stored
+
+#: Tasks over which the captures under one listed domain and month are spread.
+SPREAD = 32
 HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^:/?#\s]+)"
 
 
@@ -30,23 +35,29 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url_column: str = "u
     """``captures`` with ``host``, ``matched_domain``, ``action`` and ``blocked``, replacing columns of those names.
 
     A capture without a readable host or time, or that no entry in force
-    covers, has no action and is not blocked.  Distinct hosts and
-    times are judged once, so a host with very many captures costs no more than its fetch times,
-    and intervals are matched month by month, so one with a long list history is split as well.
+    covers, has no action and is not blocked.  Repeated captures stay.  Distinct hosts and
+    times are judged once, so a host with very many captures costs no more than its fetch times.
+    Hosts first meet the listed domains, so that endings like ``com``, which most hosts share and no list has, go at once.
+    Intervals are then matched month by month, and the hosts of a month are spread over several tasks.
     """
     own = ["host", "matched_domain", "action", "blocked"]
-    rows = captures.drop(*own).withColumn("host", F.lower(F.nullif(F.regexp_extract(url_column, HOST, 1), F.lit("")))).withColumn(
-        "_at", F.col(time_column).cast("timestamp"))
-    asked = rows.select("host", "_at").filter("host is not null and _at is not null").distinct()
-    last = asked.agg(F.max("_at")).first()[0]
+    captures = captures.drop(*own)
+    host = F.lower(F.nullif(F.regexp_extract(url_column, HOST, 1), F.lit("")))
+    rows = captures.select(F.struct(*captures.columns).alias("capture"), host.alias("host"), F.col(time_column).cast("timestamp").alias("at"))
+    asked = stored(rows.select("host", "at").filter("host is not null and at is not null").distinct(), "captured-hosts")
+    last = asked.agg(F.max("at")).first()[0]
     month = lambda at: F.trunc(at, "month")
-    intervals = validity_intervals(entries).filter(F.col("valid_from") <= F.lit(last)).withColumn("month", F.explode(F.sequence(
-        month("valid_from"), month(F.least("valid_to", F.lit(last).cast("timestamp"))), F.expr("interval 1 month"))))
+    intervals = stored(validity_intervals(entries).filter(F.col("valid_from") <= F.lit(last)), "list-intervals")
     parts = F.split("host", r"\.")
     suffixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
-    found = asked.select("host", "_at", month("_at").alias("month"), F.explode(suffixes).alias("domain")).join(
-        intervals, ["domain", "month"]).filter("_at >= valid_from and (valid_to is null or _at < valid_to)")
-    best = found.groupBy("host", "_at").agg(F.max(F.struct(F.length("domain").alias("chars"), "domain", "action")).alias("best"))
-    return rows.join(best, ["host", "_at"], "left").select(
-        *[c for c in rows.columns if c != "_at"], F.col("best.domain").alias("matched_domain"),
+    endings = stored(asked.select("host").distinct().select("host", F.explode(suffixes).alias("domain")), "host-endings")
+    listed = look_up(endings, intervals.select("domain").distinct(), "domain")
+    intervals = intervals.withColumn("month", F.explode(F.sequence(
+        month("valid_from"), month(F.least("valid_to", F.lit(last).cast("timestamp"))), F.expr("interval 1 month")))).withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    found = asked.join(listed, "host").select("host", "at", "domain", month("at").alias("month"), F.pmod(F.hash("host", "at"), F.lit(SPREAD)).alias("part")).join(
+        intervals, ["domain", "month", "part"]).filter("at >= valid_from and (valid_to is null or at < valid_to)")
+    best = found.groupBy("host", "at").agg(F.max(F.struct(F.length("domain").alias("chars"), "domain", "action")).alias("best"))
+    return rows.join(best, ["host", "at"], "left").select(
+        "capture.*", "host", F.col("best.domain").alias("matched_domain"),
         F.col("best.action").alias("action"), F.coalesce(F.col("best.action") == "block", F.lit(False)).alias("blocked"))

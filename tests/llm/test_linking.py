@@ -52,15 +52,15 @@ def test_very_long_and_empty_tool_tables(spark):
 def test_captures_are_judged_by_the_entries_of_their_time(spark):
     captures = [(1, "http://a.b.example.com/x", "2023-03-01"), (2, "https://u@B.example.com:80?x", "2023-01-05"), (3, "bad", "2023-03-01"),
                 (4, "http://b.example.com", "2023-06-01"), (5, None, None), (6, "http://example.com", "2022-12-31"), (7, "http://notexample.com", "2023-03-01"),
-                (4, "http://b.example.com", "2023-06-01")]
+                (4, "http://b.example.com", "2023-06-01"), (8, "http://example.com/" + "long/" * 400_000, "2023-03-01")]
     entries = [("example.com", "block", "2023-01-01"), (".b.Example.com", "allow", "2023-02-10"), ("b.example.com", "block", "2023-06-01"),
                ("b.example.com", "block", "2023-02-10"), (None, "block", "2023-01-01"), ("example.com", "block", None)]
-    captures = spark.createDataFrame([(*c, "mine") for c in captures], "page_id long, url string, fetched_at string, action string")
+    captures = spark.createDataFrame([(*c, "mine", "kept") for c in captures], "page_id long, url string, fetched_at string, action string, at string")
     entries = spark.createDataFrame(entries, "domain string, action string, listed_at string")
     got = judge_captures(captures, entries)
     assert sorted((r.page_id, r.matched_domain, r.action) for r in got.collect()) == [
         (1, "b.example.com", "allow"), (2, "example.com", "block"), (3, None, None), (4, "b.example.com", "block"), (4, "b.example.com", "block"),
-        (5, None, None), (6, None, None), (7, None, None)]
-    assert got.filter("blocked").count() == 3
+        (5, None, None), (6, None, None), (7, None, None), (8, "example.com", "block")]
+    assert got.filter("blocked").count() == 4 and got.filter("at = 'kept'").count() == len(got.collect())
     assert judge_captures(captures.limit(0), entries).collect() == []
     assert judge_captures(captures, entries.limit(0)).filter("blocked").count() == 0
