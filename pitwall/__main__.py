@@ -48,6 +48,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--files", action="store_true", help="the source holds one folder of CSV and JSON files per delivery date")
         p.add_argument("--label", default="racing_feed", help="data_source label")
     load.add_argument("--date", required=True, help="delivery date (file_date)")
+    load.add_argument("--checked", action="store_true", help="hold back rows about unknown races, drivers and teams")
     report = sub.add_parser("report")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--source", required=True)
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
             df.show(50, truncate=False)
         return 0
 
-    from pitwall.plans import ingestion, presentation, stored
+    from pitwall.plans import checked, ingestion, presentation, stored
     from pitwall.sources.readers import FeedStore, LandingStore
     store = (LandingStore if args.files else FeedStore)(spark, args.source)
     layers = Layers(spark, args.root)
@@ -71,6 +72,8 @@ def main(argv: list[str] | None = None) -> int:
     stored.register_stored_tables(layers)
     if args.command == "reload":
         presentation.load_all_deliveries_into(layers, store, args.label).show(50, truncate=False)
+    elif args.checked:
+        checked.load_checked_delivery_into(layers, store, args.date, args.label).show(truncate=False)
     else:
         ingestion.ingest_delivery_into(layers, store, args.date, args.label).show(truncate=False)
         presentation.refresh_presentation_into(layers, presentation.ProcessedInputs(layers), args.date).show()
