@@ -2,8 +2,8 @@
 
 Every pass links each vertex's neighbours to the smallest vertex seen there, so
 long chains halve and the edges end as stars around each component's smallest
-vertex.  Minima are pre-aggregated before the shuffle and joined back, which
-keeps a vertex with very many neighbours from becoming one task's work.
+vertex.  Minima are pre-aggregated before the shuffle and joined back.  A vertex with more than a thousandth of all
+neighbours would still bring them into one task; there are fewer than a thousand such vertices, so their minima are broadcast.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _star(edges: DataFrame, larger_only: bool) -> DataFrame:
+def _star(edges: DataFrame, larger_only: bool, total: int) -> DataFrame:
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     if not larger_only:
         both = both.filter("b < a")
-    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-    linked = both.join(low, "a")
+    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count("*").alias("n"))
+    hot = F.broadcast(low.filter(F.col("n") * 1000 > total).drop("n"))
+    linked = both.join(hot, "a").unionByName(both.join(hot, "a", "left_anti").join(low.drop("n"), "a"))
     if larger_only:
         moved = linked.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     else:
@@ -38,6 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        edges = _star(_star(edges, larger_only=True), larger_only=False).checkpoint()
+        # the number of rows that each pass joins, at most
+        edges = _star(_star(edges, True, 2 * state[0]), False, state[0]).checkpoint()
     return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root")).union(
         edges.select(F.col("b").alias("vertex"), F.col("b").alias("root")).distinct())

@@ -69,27 +69,28 @@ def _bitmap(shingles: np.ndarray) -> bytes:
     return np.packbits(out, bitorder="little").tobytes()
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int):
+def _sets(batches: Iterator[pa.RecordBatch], width: int, names: tuple[int, ...] = (0,)):
+    """The shingle set of each text in column 1, with the values of the columns ``names``."""
     for batch in batches:
-        ids = batch.column(0).to_pylist()
+        ids = list(zip(*(batch.column(i).to_pylist() for i in names)))
         for texts in text_blocks(batch.column(1)):
             for i, shingles in enumerate(shingle_sets(find_words(texts, NOT_SPACE), width), texts.first):
                 yield ids[i], shingles
 
 
-_PROFILE = "doc_id long, n int, key long, bitmap binary, common boolean"
+_PROFILE = "doc_id long, text_hash long, n int, key long, bitmap binary, common boolean"
 
 
 def _profile(width: int):
     """Rows for documents (size, class and bitmap of the set) and for shingles common in a stretch of distinct sets."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int32()), ("key", pa.int64()), ("bitmap", pa.binary()),
-                        ("common", pa.bool_())])
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n", pa.int32()), ("key", pa.int64()),
+                        ("bitmap", pa.binary()), ("common", pa.bool_())])
 
     def run(batches):
         rows, stretch, held, seen = [], [], 0, set()
 
         def documents():
-            columns = [list(c) for c in zip(*rows)] if rows else [[]] * 4
+            columns = [list(c) for c in zip(*rows)] if rows else [[]] * 5
             rows.clear()
             return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns + [[False] * len(columns[0])], schema)],
                                    schema=schema)
@@ -99,14 +100,14 @@ def _profile(width: int):
             values, counts = values[counts >= COMMON_IN_STRETCH], counts[counts >= COMMON_IN_STRETCH]
             stretch.clear()
             nothing = pa.nulls(len(values))
-            return pa.record_batch([nothing.cast(pa.int64()), pa.array(counts.astype(np.int32)),
+            return pa.record_batch([nothing.cast(pa.int64()), nothing.cast(pa.int64()), pa.array(counts.astype(np.int32)),
                                     pa.array(values.view(np.int64)), nothing.cast(pa.binary()),
                                     pa.array(np.ones(len(values), dtype=bool))], schema=schema)
 
-        for doc_id, shingles in _sets(batches, width):
+        for names, shingles in _sets(batches, width, names=(0, 2)):
             key = _class_key(shingles) if len(shingles) else None
             fresh = key is not None and key not in seen
-            rows.append((doc_id, len(shingles), key, _bitmap(shingles) if fresh else None))
+            rows.append((*names, len(shingles), key, _bitmap(shingles) if fresh else None))
             if fresh:
                 seen.add(key)
                 stretch.append(shingles)
@@ -262,9 +263,10 @@ def _possible_pairs(n, maps, group, percent: int, at_once: int = 1 << 20):
     bands = {int(s): np.frombuffer(b"".join(m for m, k in zip(maps, size) if k == s), dtype=np.uint64).reshape(-1, s // 8)
              for s in np.unique(size)}
     where = {s: np.flatnonzero(size == s) for s in bands}
+    apart = max(1, (-(-100 // percent) - 1).bit_length())  # sizes that fit lie at most so many bands apart
     for s, small in bands.items():
         for t, large in bands.items():
-            if t not in (s, 2 * s):  # sizes that fit lie in the same or the next band
+            if not s <= t <= s << apart:
                 continue
             large, other = _fold(large, s // 8), where[t]
             block = max(1, min(128, at_once // large.size))  # bounds the memory of the comparison below
@@ -351,10 +353,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))  # finds one row of a class again where ids repeat or are null
     profile = stored(texts.mapInArrow(_profile(width), _PROFILE), "shingle-sets")
     rows = profile.filter("not common").select("doc_id", "n", "key")
     classes = stored(profile.filter("not common and key is not null").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bitmap", ignorenulls=True).alias("bitmap")),
+        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_hash")).alias("at"), F.first("n").alias("n"), F.first("bitmap", ignorenulls=True).alias("bitmap")),
         "shingle-classes")
     common = profile.filter("common").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(
         COMMON_SHINGLES).toPandas()
@@ -363,7 +366,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     common = spark.sparkContext.broadcast((tokens[order], counts[order]))
     total = classes.agg(F.sum("n")).first()[0] or 0
     buckets = int(total * (100 - percent) // 100 // RUN_SHINGLES) + 1
-    meeting = stored(texts.mapInArrow(_meeting_shingles(width, percent, common), _MEETING), "meeting-shingles")
+    meeting = stored(texts.select("doc_id", "text").mapInArrow(_meeting_shingles(width, percent, common), _MEETING), "meeting-shingles")
 
     def tiles(meeting: DataFrame, ordered: bool) -> DataFrame:
         packed = meeting.mapInArrow(_packed(common, buckets, percent if ordered else None), "bucket int, records binary")
@@ -403,8 +406,9 @@ def _linked(tiles: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
     pairs = stored(members.groupBy(F.pmod(F.xxhash64("leader"), F.lit(count)).alias("bucket")).applyInArrow(
         _propose(percent, first_round), "a long, b long").distinct(), "shingle-pairs")
     asked = pairs.select(F.col("a").alias("key")).union(pairs.select(F.col("b").alias("key"))).distinct()
-    wanted = classes.join(asked, "key", "left_semi").select("key", "doc_id")
-    arrays = stored(texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["doc_id"])).select(
+    wanted = classes.join(asked, "key", "left_semi").select("key", "at")
+    same = texts["doc_id"].eqNullSafe(F.col("at.doc_id")) & (texts["text_hash"] == F.col("at.text_hash"))
+    arrays = stored(texts.join(wanted, same).select(
         texts["doc_id"], "text", "key").mapInArrow(_arrays(width), "key long, shingles binary"), "shingle-arrays")
     arrays = arrays.dropDuplicates(["key"])
     both = pairs.join(arrays.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").join(

@@ -15,7 +15,7 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(len(words) - 4)} or ({tuple(words)} if words else set())
 
 
-def brute_force(rows):
+def brute_force(rows, percent=80):
     sets = [shingles(t) for _, t in rows]
     root = list(range(len(rows)))
 
@@ -26,7 +26,7 @@ def brute_force(rows):
 
     for i in range(len(rows)):
         for j in range(i):
-            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+            if sets[i] and sets[j] and 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
                 root[find(i)] = find(j)
     lowest = {}
     for i, (doc_id, _) in enumerate(rows):
@@ -61,5 +61,16 @@ def test_components_equal_brute_force(spark, monkeypatch, tile):
     assert got == brute_force(rows)
 
 
+def test_low_similarity_reaches_over_sizes(spark):
+    rng = random.Random(9)
+    rows = []
+    for base in range(30):
+        words = [f"{base}-{i}" for i in range(rng.choice([30, 84, 150]))]
+        rows += [(len(rows), " ".join(words)), (len(rows) + 1, " ".join(words[:int(len(words) * rng.uniform(0.3, 0.6))])),
+                 (None, " ".join(words[len(words) // 2:]))]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent=40).collect()
+    assert sorted(map(tuple, got), key=str) == brute_force(rows, 40)
+
+
 def test_empty_table(spark):
     assert jaccard_join.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
