@@ -1,30 +1,33 @@
 """Versioned tables on plain Parquet: row-level changes with queryable history.
 
-A versioned table is two Parquet tables under one folder:
+A versioned table is three Parquet tables under one folder:
 
 * ``changes`` holds one row per changed row per version: the row's columns,
   ``_version`` and ``_op`` (``upsert`` or ``delete``), partitioned by version,
   so a commit appends one folder and never rewrites earlier ones;
-* ``commits`` holds one row per version: time, operation and row count.
+* ``commits`` holds one row per version: time, operation and row count;
+* ``meta`` says where the changes are; the row with the highest number counts, and rows are only added.
 
 The table at version *n* is, per key, the latest change at or before *n*,
 without deletes: one shuffle on the key.  Changes are written before their
 commit row and reads ignore uncommitted versions, so a failed write leaves
 the table as it was.  A single writer per table is assumed.
 
-Tables without a key get a surrogate ``_row_id`` so that every appended copy
-is versioned separately.
+Rows without a key (in tables that have none, or with a NULL in it) match nothing.  They get a surrogate ``_row_id``, so that
+every copy is versioned separately.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
+import operator
 import time
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +36,8 @@ from pitwall.operators import merge as M
 ROW_ID = "_row_id"
 VERSION = "_version"
 OP = "_op"
+NEW = "_new"
+META = "number bigint, changes_path string, readable_from bigint, schema_json string, keys string"
 
 
 class VersionError(ValueError):
@@ -43,11 +48,8 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.keys = tuple(keys) if keys else (ROW_ID,)
-        self.keyless = not keys
-        # Metadata and the last commit are cached by the (single) writing instance.
-        self._meta_cache: dict | None = None
-        self._last_cache: tuple[int, float] | None = None
+        self.keys = tuple(keys or ())
+        self.identity = (*self.keys, ROW_ID)
 
     # ------------------------------------------------------------ storage
 
@@ -59,64 +61,59 @@ class VersionedTable:
     def meta_path(self) -> str:
         return f"{self.root}/meta"
 
-    def _meta(self) -> dict:
-        if self._meta_cache is None:
-            self._meta_cache = self.spark.read.parquet(self.meta_path).first().asDict()
-        return self._meta_cache
-
-    def _write_meta(self, changes_path: str, readable_from: int, schema_json: str) -> None:
-        meta = self.spark.createDataFrame(
-            [(changes_path, readable_from, schema_json, ",".join(self.keys), self.keyless)],
-            "changes_path string, readable_from bigint, schema_json string, keys string, keyless boolean")
-        meta.coalesce(1).write.mode("overwrite").parquet(self.meta_path)
-        self._meta_cache = {"changes_path": changes_path, "readable_from": readable_from,
-                            "schema_json": schema_json, "keys": ",".join(self.keys), "keyless": self.keyless}
-
-    def _schema(self) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self._meta()["schema_json"]))
-
-    def _stored_schema(self) -> T.StructType:
-        fields = list(self._schema().fields)
-        if self.keyless:
-            fields = [T.StructField(ROW_ID, T.StringType())] + fields
-        return T.StructType(fields + [T.StructField(OP, T.StringType()), T.StructField(VERSION, T.LongType())])
-
-    def _read_changes(self, up_to: int) -> DataFrame:
-        path = self._meta()["changes_path"]
-        return self.spark.read.schema(self._stored_schema()).parquet(path).filter(F.col(VERSION) <= F.lit(up_to))
-
-    def _live_rows(self, version: int) -> DataFrame:
-        """Rows live at ``version``, key columns (surrogate ids too) included."""
-        latest = M.latest_per_key(self._read_changes(version), self.keys, VERSION)
+    def _all_meta(self) -> DataFrame:
+        return self.spark.read.schema(META).parquet(self.meta_path)
+
+    def _meta(self):
+        """Read each time: another process may have expired versions since."""
+        return self._all_meta().orderBy(F.desc("number")).first()
+
+    def _write_meta(self, number: int, changes_path: str, readable_from: int, schema_json: str) -> None:
+        self.spark.createDataFrame([(number, changes_path, readable_from, schema_json, ",".join(self.keys))], META).coalesce(1).write.mode(
+            "append").parquet(self.meta_path)
+
+    def _columns(self, meta) -> list[T.StructField]:
+        return T.StructType.fromJson(json.loads(meta.schema_json)).fields
+
+    def _changes(self, up_to: int, meta=None) -> DataFrame:
+        meta = meta or self._meta()
+        schema = T.StructType([*self._columns(meta), T.StructField(ROW_ID, T.StringType()), T.StructField(OP, T.StringType()),
+                               T.StructField(VERSION, T.LongType())])
+        return self.spark.read.schema(schema).parquet(meta.changes_path).filter(F.col(VERSION) <= F.lit(up_to))
+
+    def _live_rows(self, version: int, meta=None) -> DataFrame:
+        """Rows live at ``version``, surrogate ids included."""
+        latest = M.latest_per_key(self._changes(version, meta), self.identity, VERSION)
         return latest.filter(F.col(OP) == "upsert").drop(VERSION, OP)
 
     def commits(self) -> DataFrame:
         return self.spark.read.parquet(self.commits_path)
 
-    def _last_commit(self) -> tuple[int, float]:
-        if self._last_cache is None:
-            row = self.commits().agg(F.max("version").alias("v"), F.max("committed_at").alias("t")).first()
-            self._last_cache = (int(row.v), row.t.timestamp())
-        return self._last_cache
-
-    def _changes(self) -> DataFrame:
-        return self._read_changes(self._last_commit()[0])
-
-    def _commit(self, version: int, operation: str, changes: DataFrame | None) -> None:
-        meta = self._meta()
-        if changes is not None:
-            # Replacing just this version's folder makes a retried commit idempotent.
-            (changes.withColumn(VERSION, F.lit(version).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(VERSION).parquet(meta["changes_path"]))
-        previous = self._last_commit()[1] if version > 0 else 0.0
-        now = max(time.time(), previous + 0.001)
-        count = self._state_at(version, check=False).count()
-        commit = self.spark.createDataFrame(
-            [(version, dt.datetime.fromtimestamp(now, dt.timezone.utc), operation, count)],
-            "version bigint, committed_at timestamp, operation string, row_count bigint")
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._last_cache = (version, now)
+    def _last_commit(self):
+        return self.commits().orderBy(F.desc("version")).first()
+
+    def _commit(self, operation: str, changes: DataFrame, first: bool = False) -> int:
+        """Writes the changes, then their commit row; the new row count follows from what the write itself observed."""
+        last = None if first else self._last_commit()
+        version = 0 if first else last.version + 1
+        seen = Observation()
+        grown = F.sum(F.when(F.col(OP) == "delete", -1).when(F.col(NEW), 1).otherwise(0))
+        # Replacing just this version's folder makes a retried commit idempotent.
+        (changes.observe(seen, F.coalesce(grown, F.lit(0)).alias("grown")).drop(NEW)
+         .withColumn(VERSION, F.lit(version).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(VERSION).parquet(self._meta().changes_path))
+        now = dt.datetime.fromtimestamp(max(time.time(), 0.0 if first else last.committed_at.timestamp() + 0.001), dt.timezone.utc)
+        count = seen.get["grown"] + (0 if first else last.row_count)
+        self.spark.createDataFrame(
+            [(version, now, operation, count)],
+            "version bigint, committed_at timestamp, operation string, row_count bigint").coalesce(1).write.mode("append").parquet(self.commits_path)
+        return version
+
+    def _identified(self, rows: DataFrame) -> DataFrame:
+        """Gives rows without a whole key a surrogate id."""
+        keyed = functools.reduce(operator.and_, [F.col(k).isNotNull() for k in self.keys], F.lit(bool(self.keys)))
+        return rows.withColumn(ROW_ID, F.when(~keyed, F.expr("uuid()")))
 
     # ------------------------------------------------------------ creation
 
@@ -124,18 +121,18 @@ class VersionedTable:
         """Version 0: an empty table with this schema."""
         if isinstance(schema, str):
             schema = T._parse_datatype_string(schema)
-        self._write_meta(f"{self.root}/changes-{uuid.uuid4().hex[:8]}", 0, schema.json())
-        stored = T.StructType([f for f in self._stored_schema().fields if f.name != VERSION])
-        self._commit(0, "CREATE TABLE", self.spark.createDataFrame([], stored))
+        return self._first("CREATE TABLE", self.spark.createDataFrame([], schema))
+
+    def _first(self, operation: str, rows: DataFrame) -> "VersionedTable":
+        self._write_meta(0, f"{self.root}/changes-{uuid.uuid4().hex[:8]}", 0, rows.schema.json())
+        self._commit(operation, self._identified(rows).withColumns({OP: F.lit("upsert"), NEW: F.lit(True)}), first=True)
         return self
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "VersionedTable":
         """Opens an existing versioned table (for example from another session)."""
-        probe = cls(spark, root)
-        meta = probe._meta()
-        keys = None if meta["keyless"] else meta["keys"].split(",")
-        return cls(spark, root, keys)
+        keys = cls(spark, root)._meta()["keys"]
+        return cls(spark, root, keys.split(",") if keys else None)
 
     @classmethod
     def adopt(cls, spark: SparkSession, df: DataFrame, root: str,
@@ -144,36 +141,25 @@ class VersionedTable:
 
         The rows are copied; the source is left in place.
         """
-        table = cls(spark, root, keys)
-        table._write_meta(f"{table.root}/changes-{uuid.uuid4().hex[:8]}", 0, df.schema.json())
-        rows = table._with_row_ids(df) if table.keyless else df
-        table._commit(0, "CONVERT", rows.withColumn(OP, F.lit("upsert")))
-        return table
+        return cls(spark, root, keys)._first("CONVERT", M.fail_on_duplicate_keys(df, keys) if keys else df)
 
     # ------------------------------------------------------------ reads
 
     def version(self) -> int:
-        return self._last_commit()[0]
-
-    def _state_at(self, version: int, check: bool = True) -> DataFrame:
-        if check:
-            self._check_readable(version)
-        return self._live_rows(version).select(*[f.name for f in self._schema().fields])
-
-    def _check_readable(self, version: int) -> None:
-        current = self.version()
-        if version < 0 or version > current:
-            raise VersionError(f"version {version} was never committed (latest is {current})")
-        if version < self._meta()["readable_from"]:
-            raise VersionError(f"version {version} was expired and can no longer be read")
+        return self._last_commit().version
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._state_at(self.version(), check=False)
+        return self.read_version(self.version())
 
     def read_version(self, version: int) -> DataFrame:
         """The rows as they stood after commit ``version``."""
-        return self._state_at(version)
+        meta, current = self._meta(), self.version()
+        if version < 0 or version > current:
+            raise VersionError(f"version {version} was never committed (latest is {current})")
+        if version < meta.readable_from:
+            raise VersionError(f"version {version} was expired and can no longer be read")
+        return self._live_rows(version, meta).select(*[f.name for f in self._columns(meta)])
 
     def version_at(self, when: dt.datetime) -> int:
         """The last version committed at or before ``when``."""
@@ -189,69 +175,69 @@ class VersionedTable:
         """Every version with its commit time, operation and row count."""
         return self.commits().select("version", "committed_at", "operation", "row_count").orderBy("version")
 
-    # ------------------------------------------------------------ changes
+    def readable_versions(self) -> DataFrame:
+        """Every version, whether it can still be read, and the rows it then returns."""
+        readable = F.col("version") >= self._meta().readable_from
+        return self.commits().select("version", readable.alias("readable"), F.when(readable, F.col("row_count")).alias("row_count"))
 
-    def _with_row_ids(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(ROW_ID, F.expr("uuid()"))
+    # ------------------------------------------------------------ changes
 
     def merge(self, source: DataFrame, update: Mapping[str, Column], insert: Mapping[str, Column]) -> int:
         """Merge on the key updating listed columns of matched rows and inserting the rest.
 
-        Expressions refer to the source as ``s.`` and the current row as ``t.``.
+        Expressions refer to the source as ``s.`` and the current row as ``t.``.  Source rows with a NULL in the key match
+        nothing and are inserted; several source rows for one key fail the merge and leave the table as it was.
         """
-        current = self.read()
-        merged = M.upsert_columns(current, source, self.keys, update, insert)
-        touched = merged.join(source.select(*self.keys), list(self.keys), "left_semi")
-        version = self.version() + 1
-        self._commit(version, "MERGE", touched.withColumn(OP, F.lit("upsert")))
-        return version
+        source = M.fail_on_duplicate_keys(source, self.keys)
+        matched = self.read().join(source.select(*self.keys), list(self.keys), "left_semi")
+        changed = M.upsert_columns(matched, source, self.keys, update, insert, inserted=NEW)
+        return self._commit("MERGE", self._identified(changed).withColumn(OP, F.lit("upsert")))
 
     def insert_missing_from(self, version: int) -> int:
-        """Insert-only merge from an older version: keys missing now come back as they were."""
-        old = self.read_version(version)
-        current = self.read()
-        missing = old.join(current.select(*self.keys), list(self.keys), "left_anti")
-        new_version = self.version() + 1
-        self._commit(new_version, "MERGE", missing.withColumn(OP, F.lit("upsert")))
-        return new_version
+        """Insert-only merge from an older version: rows missing now come back as they were."""
+        self.read_version(version)
+        old, current = self._live_rows(version).alias("old"), self._live_rows(self.version()).alias("current")
+        same = functools.reduce(operator.and_, [F.col(f"old.{c}").eqNullSafe(F.col(f"current.{c}")) for c in self.identity])
+        return self._commit("MERGE", old.join(current, same, "left_anti").withColumns({OP: F.lit("upsert"), NEW: F.lit(True)}))
 
     def delete(self, condition: Column) -> int:
         """Deletes the rows where ``condition`` is true (NULL counts as false)."""
-        current = self._live_rows(self.version())
-        gone = current.filter(F.coalesce(condition, F.lit(False)))
-        version = self.version() + 1
-        self._commit(version, "DELETE", gone.withColumn(OP, F.lit("delete")))
-        return version
+        gone = self._live_rows(self.version()).filter(F.coalesce(condition, F.lit(False)))
+        return self._commit("DELETE", gone.withColumns({OP: F.lit("delete"), NEW: F.lit(False)}))
 
     def append(self, df: DataFrame) -> int:
-        """Appends rows by column position, keeping duplicates."""
-        cols = [f.name for f in self._schema().fields]
-        positional = df.toDF(*cols) if len(df.columns) == len(cols) else df.select(*cols)
-        rows = self._with_row_ids(positional) if self.keyless else positional
-        version = self.version() + 1
-        self._commit(version, "WRITE", rows.withColumn(OP, F.lit("upsert")))
-        return version
+        """Appends rows by column position, keeping duplicates; a table with a key takes new keys only through :meth:`merge`."""
+        if self.keys:
+            raise ValueError("rows are merged, not appended, into a table with a key")
+        rows = df.toDF(*[f.name for f in self._columns(self._meta())])
+        return self._commit("WRITE", self._identified(rows).withColumns({OP: F.lit("upsert"), NEW: F.lit(True)}))
 
-    def expire(self, retention_hours: float = 168.0, now: dt.datetime | None = None) -> DataFrame:
-        """Discards versions committed more than ``retention_hours`` ago that are not current.
+    # ------------------------------------------------------------ expiry
+
+    def expire_before(self, when: dt.datetime) -> None:
+        """Discards the versions committed before ``when``, except the current one, and frees what only they used.
 
-        The change rows are rewritten as the state at the oldest version kept
-        plus every later change, into a new folder that the table then points
-        to; the earlier folder is no longer read.  No version is added, and the
-        current rows are unchanged.
+        The state at the oldest version kept and every later change go to a new folder, to which the table then
+        points.  Only after that is the earlier folder emptied, so the table can be read
+        at any moment.  After a stop, expiring again completes the work, and another time it changes nothing.  No version is added.
         """
-        now = now or dt.datetime.now(dt.timezone.utc)
-        horizon_time = now - dt.timedelta(hours=retention_hours)
-        current = self.version()
-        kept = self.commits().filter(F.col("committed_at") > F.lit(horizon_time)).agg(F.min("version")).first()[0]
-        horizon = current if kept is None else min(int(kept), current)
-        if horizon > 0:
-            # The state at the horizon replaces every earlier change row.
-            base = (self._live_rows(horizon).withColumn(OP, F.lit("upsert"))
-                    .withColumn(VERSION, F.lit(horizon).cast("bigint")))
-            later = self._changes().filter(F.col(VERSION) > F.lit(horizon))
+        meta, current = self._meta(), self.version()
+        kept = self.commits().filter(F.col("committed_at") >= F.lit(when)).agg(F.min("version")).first()[0]
+        horizon = current if kept is None else kept
+        if horizon > meta.readable_from:
+            base = self._live_rows(horizon, meta).withColumns({OP: F.lit("upsert"), VERSION: F.lit(horizon).cast("bigint")})
+            later = self._changes(current, meta).filter(F.col(VERSION) > F.lit(horizon))
+            path = f"{self.root}/changes-{uuid.uuid4().hex[:8]}"
+            base.unionByName(later).write.partitionBy(VERSION).parquet(path)
+            self._write_meta(meta.number + 1, path, horizon, meta.schema_json)
             meta = self._meta()
-            new_path = f"{self.root}/changes-{uuid.uuid4().hex[:8]}"
-            base.unionByName(later.select(*base.columns)).write.partitionBy(VERSION).parquet(new_path)
-            self._write_meta(new_path, horizon, meta["schema_json"])
+        nothing = self._changes(current, meta).drop(VERSION).limit(0)
+        for row in self._all_meta().filter(F.col("number") < meta.number).select("changes_path").collect():  # one row per expiry
+            if not self.spark.read.schema(nothing.schema).parquet(row.changes_path).isEmpty():
+                nothing.write.mode("overwrite").parquet(row.changes_path)
+
+    def expire(self, retention_hours: float = 168.0, now: dt.datetime | None = None) -> DataFrame:
+        """Discards versions committed more than ``retention_hours`` ago that are not current; returns the current rows, which stay."""
+        now = now or dt.datetime.now(dt.timezone.utc)
+        self.expire_before(now - dt.timedelta(hours=retention_hours))
         return self.read()

@@ -91,7 +91,7 @@ def upsert_all(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
-                   update: Mapping[str, Column], insert: Mapping[str, Column]) -> DataFrame:
+                   update: Mapping[str, Column], insert: Mapping[str, Column], inserted: str | None = None) -> DataFrame:
     """Merge that updates only listed columns and inserts listed columns.
 
     ``update`` maps target columns to expressions over the source (``s.``) and
@@ -99,6 +99,7 @@ def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
     ``insert`` maps target columns to expressions over the source row;
     unlisted columns of an inserted row are NULL.  Presence flags, not
     ``coalesce``, decide what matched, so a NULL source value does overwrite.
+    ``inserted`` names a column to add that tells the inserted rows.
     """
     t = target.withColumn(_T, F.lit(True)).alias("t")
     s = source.withColumn(_S, F.lit(True)).alias("s")
@@ -116,7 +117,7 @@ def upsert_columns(target: DataFrame, source: DataFrame, keys: Sequence[str],
         ins = insert.get(name, F.lit(None))
         out.append(F.when(matched, upd).when(source_only, ins).otherwise(keep)
                    .cast(target.schema[name].dataType).alias(name))
-    return joined.select(*out)
+    return joined.select(*out, *([source_only.alias(inserted)] if inserted else []))
 
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
