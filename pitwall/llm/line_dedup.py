@@ -103,23 +103,24 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     runs = LineRuns(min_documents)
     for batch in range(batches):
         runs.add(lines.filter(F.col("batch") == batch).select("key"))
-    dropped = lines.join(runs.frequent(), "key").groupBy("row").agg(F.collect_set("key").alias("_keys"))
-    joined = docs.join(dropped, identity.eqNullSafe(F.col("row")), "left").drop("row")
+    dropped = lines.join(runs.frequent(), "key").groupBy("row").agg(F.collect_set("key").alias("keys"))
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), identity.alias("identity"))  # keeps the names of docs to itself
+    joined = whole.join(dropped, F.col("identity").eqNullSafe(F.col("row")), "left").select("doc", "keys")
     place = docs.columns.index(text_column)
 
     def cut(batches):
         for batch in batches:
             texts, before, gone = [], [], []
-            for text, drop in zip(batch.column(place).to_pylist(), batch.column(batch.num_columns - 1).to_pylist()):
+            columns = batch.column(0).flatten()
+            for text, drop in zip(columns[place].to_pylist(), batch.column(1).to_pylist()):
                 parts, drop = text.split("\n"), set(drop or ())
                 kept = [p for p, k in zip(parts, line_keys(text, min_chars)) if k not in drop] if drop else parts
                 texts.append("\n".join(kept))
                 before.append(len(parts))
                 gone.append(len(parts) - len(kept))
-            columns = batch.columns[:-1]
             columns[place] = pa.array(texts, pa.string())
-            yield pa.record_batch(columns + [pa.array(np.array(before, dtype=np.int64)), pa.array(np.array(gone, dtype=np.int64))],
-                                  names=batch.schema.names[:-1] + ["n_lines", "n_dropped"])
+            yield pa.RecordBatch.from_arrays(
+                columns + [pa.array(np.array(before, dtype=np.int64)), pa.array(np.array(gone, dtype=np.int64))], names=schema.names)
 
     schema = T.StructType(docs.schema.fields + [T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     return joined.mapInArrow(cut, schema)

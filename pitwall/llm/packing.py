@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.llm.store import stored
 from pitwall.llm.wordhash import NOT_SPACE, find_words, text_blocks
@@ -193,20 +194,20 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     Sequences are filled from offset 0 without gaps.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    placed = stored(pieces.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}),
-                    "placed-pieces")
-    counted = placed.groupBy("length", "_part").count()
+    placed = stored(pieces.select(F.struct(*pieces.columns).alias("piece"), F.col("length").cast("long").alias("length"),
+                                  F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("row")), "placed-pieces")
+    counted = placed.groupBy("length", "part").count()
     totals = counted.groupBy("length").agg(F.sum("count")).collect()  # at most one row per length
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for length, count in totals:
         counts[length] = count
     plan = placed.sparkSession.sparkContext.broadcast(best_fit(counts, capacity))
-    before = counted.withColumn("_before", F.sum("count").over(
-        Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).select(
-        "length", "_part", F.coalesce("_before", F.lit(0)).alias("_before"))
-    ranked = placed.withColumn("_rank", F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row"))).join(
-        before, ["length", "_part"]).withColumn("_rank", F.col("_rank") + F.col("_before") - 1).select(*pieces.columns, "_rank")
-    place = pieces.columns.index("length")
+    before = counted.withColumn("before", F.sum("count").over(
+        Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))).select(
+        "length", "part", F.coalesce("before", F.lit(0)).alias("before"))
+    ranked = placed.withColumn("rank", F.row_number().over(Window.partitionBy("length", "part").orderBy("row"))).join(
+        before, ["length", "part"]).select("piece", "length", F.col("rank") + F.col("before") - 1)
+    schema = T.StructType(pieces.schema.fields + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def assign(batches):
         steps = plan.value
@@ -214,13 +215,11 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         order = np.argsort(key)
         steps, key = steps[order], key[order]
         for batch in batches:
-            length, rank = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (place, batch.num_columns - 1))
+            length, rank = (batch.column(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in (1, 2))
             at = np.searchsorted(key, length << 44 | rank, side="right") - 1
-            yield pa.record_batch(batch.columns[:-1] + [pa.array(steps[at, 2] + rank - steps[at, 1]), pa.array(steps[at, 3])],
-                                  names=batch.schema.names[:-1] + ["sequence_id", "offset"])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(assign, f"{schema}, sequence_id long, offset long")
+            yield pa.RecordBatch.from_arrays(
+                batch.column(0).flatten() + [pa.array(steps[at, 2] + rank - steps[at, 1]), pa.array(steps[at, 3])], names=schema.names)
+    return ranked.mapInArrow(assign, schema)
 
 
 def packed_documents(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
