@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.store import stored
+
 
 def _star(edges: DataFrame, larger_only: bool, total: int) -> DataFrame:
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -32,14 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Loops and repeated edges are allowed and edges with a null end are ignored; a vertex
     whose only edges are loops has no row.
     """
-    edges = edges.select("a", "b").filter("a != b").distinct().checkpoint()
+    edges = stored(edges.select("a", "b").filter("a != b").distinct(), "edges")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
         before = state
-        # the number of rows that each pass joins, at most
-        edges = _star(_star(edges, True, 2 * state[0]), False, state[0]).checkpoint()
+        # each pass is stored, which keeps its plan small, and told how many rows it joins at most
+        edges = stored(_star(edges, True, 2 * state[0]), "edges")
+        edges = stored(_star(edges, False, state[0]), "edges")
     return edges.select(F.col("a").alias("vertex"), F.col("b").alias("root")).union(
         edges.select(F.col("b").alias("vertex"), F.col("b").alias("root")).distinct())
