@@ -15,7 +15,7 @@ import threading
 from collections.abc import Iterator, Sequence
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,13 +90,22 @@ def _default_location(spark: SparkSession, name: str) -> str:
     return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{table}"
 
 
+def _holds_table(spark: SparkSession, path: str) -> bool:
+    try:
+        return bool(spark.read.parquet(path).schema)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+
+
 def overwrite_table(df: DataFrame, name: str, partition_column: str | None = None,
                     path: str | None = None, large_partitions: bool = False) -> None:
     """Replaces a table's contents (creating it if needed), optionally partitioned.
 
     Rows are clustered by the partition column first, see :func:`clustered_for_write`.  A table
-    registered at a location stays there.  A new table whose folder already holds files, which a write that was stopped
-    leaves behind, takes the folder over and replaces them.
+    registered at a location stays there.  A new table takes over a folder in which a stopped write left nothing but unfinished
+    files.  A folder with a finished table that the catalog does not know is an error; see :func:`register_location`.
     """
     spark = df.sparkSession
     path = path or _registered_location(spark, name)
@@ -108,8 +117,8 @@ def overwrite_table(df: DataFrame, name: str, partition_column: str | None = Non
         writer = writer.option("path", path)
     try:
         writer.saveAsTable(name)
-    except AnalysisException as error:
-        if path or error.getCondition() != "LOCATION_ALREADY_EXISTS":
+    except PySparkException as error:
+        if path or error.getCondition() != "LOCATION_ALREADY_EXISTS" or _holds_table(spark, _default_location(spark, name)):
             raise
         writer.option("path", _default_location(spark, name)).saveAsTable(name)
 

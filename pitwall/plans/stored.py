@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators import tables as TB
+from pitwall.plans import checked as C
 from pitwall.plans import ingestion as IN
 from pitwall.plans import presentation as P
 from pitwall.plans import reports as R
+from pitwall.plans.driver_history import DRIVER_HISTORY
 from pitwall.plans.layers import Layers
+from pitwall.plans.revisions import REVISIONS
 from pitwall.plans.shaping import DEFAULT_SOURCE
 from pitwall.session import run_suffix
 from pitwall.sources import feeds as FD
@@ -24,19 +27,21 @@ from pitwall.sources.readers import FeedStore
 PRESENTATION_TABLES = (P.RACE_RESULTS, P.DRIVER_RANKINGS, P.CONSTRUCTION_STANDINGS, P.CALCULATED)
 PUBLISHED = "published_reports"
 # Folder names do not tell a partition column's type.
-PARTITION_TYPES = {"race_id": "bigint", "race_year": "int"}
+PARTITION_TYPES = {"race_id": "bigint", "race_year": "int", "file_date": "string"}
 
 
 def register_stored_tables(layers: Layers) -> None:
-    """Registers every stored table of both layers that the catalog does not know.
+    """Registers every stored table of the three layers that the catalog does not know.
 
     No stored file changes, and registering again does nothing.  A folder without a finished file, left by a
     write that was stopped, holds no table.
     """
     known = [("processed", f.table, f.partition) for f in FD.ALL_FEEDS] + [("processed", P.LOAD_LOG, None)]
     known += [("presentation", t, "race_year") for t in PRESENTATION_TABLES] + [("presentation", PUBLISHED, None)]
+    known += [("raw", t, "file_date") for t in (C.QUALITY, C.QUARANTINE, C.LOADS)]
+    known += [("processed", DRIVER_HISTORY, None), ("presentation", REVISIONS, None)]
     for layer, table, partition in known:
-        name = layers.processed(table) if layer == "processed" else layers.presentation(table)
+        name = getattr(layers, layer)(table)
         if TB.table_exists(layers.spark, name):
             continue
         try:

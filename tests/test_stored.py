@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from pitwall.operators import tables as TB
+from pitwall.plans import checked as C
 from pitwall.plans import ingestion as IN
 from pitwall.plans import presentation as P
 from pitwall.plans import reports as R
@@ -67,6 +71,23 @@ def test_removed_rows_stay_away_in_later_processes(spark):
     assert list(map(tuple, spark.table(_as_new_process(first).processed("qualifying")).collect())) == [(3, "new", 12)]
 
 
+def test_unknown_stored_tables_are_not_overwritten(spark):
+    first = Layers.fresh(spark, "unknown")
+    rows = spark.createDataFrame([("kept", "2030-01-01")], "reason string, file_date string")
+    TB.overwrite_table(rows, first.raw(C.QUARANTINE), "file_date")
+    suffix = run_suffix()
+    second = Layers(spark, first.root, f"raw_{suffix}", f"processed_{suffix}", f"presentation_{suffix}")
+    second.create()
+    with pytest.raises(PySparkException):
+        TB.overwrite_partitions(rows, second.raw(C.QUARANTINE), "file_date")
+    stored.register_stored_tables(second)
+    TB.overwrite_partitions(rows.withColumn("file_date", F.lit("2030-01-02")), second.raw(C.QUARANTINE), "file_date")
+    assert sorted(r.file_date for r in spark.table(second.raw(C.QUARANTINE)).collect()) == ["2030-01-01", "2030-01-02"]
+    os.makedirs(f"{first.root.removeprefix('file:')}/raw/stopped/_temporary/0")  # what a stopped write leaves
+    TB.overwrite_table(rows, second.raw("stopped"), "file_date")
+    assert spark.table(second.raw("stopped")).count() == 1
+
+
 def test_reload_survives_stops_within_deliveries(spark, small_dir, tmp_path, monkeypatch):
     source = FeedStore(spark, small_dir)
     dates = source.delivery_dates()[:2]
