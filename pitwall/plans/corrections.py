@@ -34,7 +34,7 @@ def delete_outside_top_ten_in(spark: SparkSession, table: str) -> None:
 def _stored_results(spark: SparkSession, source_dir: str) -> tuple[Layers, str]:
     layers = Layers.fresh(spark, "corrections")
     name = layers.processed("results")
-    TB.overwrite_table(fact_state(FeedStore(spark, source_dir), FD.RESULTS), name, "race_id")
+    TB.overwrite_table(fact_state(FeedStore(spark, source_dir), FD.RESULTS, tasks=TB.write_tasks(spark)), name, "race_id")
     return layers, name
 
 
