@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from pitwall.operators import tables as TB
 from pitwall.plans import corrections as C
+from pitwall.plans import ingestion as IN
 from pitwall.plans.layers import Layers
+from pitwall.sources import feeds as FD
+from pitwall.sources.readers import FeedStore
 
 LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -27,6 +30,11 @@ def _setting(spark, name, value):
         spark.conf.set(name, before) if before is not None else spark.conf.unset(name)
 
 
+def test_first_results_load_is_shared_among_tasks(spark, small_dir):
+    store, layers = FeedStore(spark, small_dir), Layers.fresh(spark, "test-width")
+    IN.ingest_feed(layers, store, FD.RESULTS, store.delivery_dates()[0])
+    assert _writing_tasks(spark.table(layers.processed("results"))) == TB.write_tasks(spark)
+
 
 def test_stored_results_to_correct_are_shared_among_tasks(spark, small_dir):
     _, name = C._stored_results(spark, small_dir)
