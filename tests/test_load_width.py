@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pitwall.operators import tables as TB
 from pitwall.plans import corrections as C
 from pitwall.plans import ingestion as IN
+from pitwall.plans import quality as Q
 from pitwall.plans.layers import Layers
 from pitwall.sources import feeds as FD
 from pitwall.sources.readers import FeedStore
@@ -48,3 +49,10 @@ def test_folders_are_listed_in_few_tasks_unless_set(spark):
         spark.conf.set(LISTING, "7")
         Layers.fresh(spark, "test-listing")
         assert spark.conf.get(LISTING) == "7"
+
+
+def test_quality_check_shuffles_laps_once_for_lines_races_and_keys(spark, small_dir):
+    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10MB"):
+        plan = Q.feed_quality(FeedStore(spark, small_dir), FD.LAP_TIMES)._jdf.queryExecution().executedPlan().toString()
+    lap_shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(file_date" in line and "raceId" in line and "lap#" in line]
+    assert lap_shuffles == []
