@@ -7,6 +7,7 @@ import contextlib
 from pyspark.sql import functions as F
 
 from pitwall.operators import tables as TB
+from pitwall.plans import analytics as A
 from pitwall.plans import corrections as C
 from pitwall.plans import ingestion as IN
 from pitwall.plans import quality as Q
@@ -51,6 +52,13 @@ def test_folders_are_listed_in_few_tasks_unless_set(spark):
         assert spark.conf.get(LISTING) == "7"
 
 
+def test_laps_are_shuffled_once(spark, small_dir):
+    """One shuffle for the laps and one for the pit stops, also where neither can be broadcast."""
+    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = A.lap_time_consistency(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_quality_check_shuffles_laps_once_for_lines_races_and_keys(spark, small_dir):
     with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10MB"):
         plan = Q.feed_quality(FeedStore(spark, small_dir), FD.LAP_TIMES)._jdf.queryExecution().executedPlan().toString()
