@@ -14,8 +14,10 @@ from pitwall.plans import quality as Q
 from pitwall.plans.layers import Layers
 from pitwall.sources import feeds as FD
 from pitwall.sources.readers import FeedStore
+from pitwall.streaming.upserts import append_to_log
 
 LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+BATCH = "raceId long, v int"
 
 
 def _writing_tasks(table) -> int:
@@ -52,6 +54,14 @@ def test_folders_are_listed_in_few_tasks_unless_set(spark):
         assert spark.conf.get(LISTING) == "7"
 
 
+def test_received_rows_are_logged_in_few_files(spark, tmp_path):
+    log = f"{tmp_path}/log"
+    append_to_log(spark.range(200).selectExpr("id AS raceId", "1 AS v"), log)
+    stored = spark.read.schema(BATCH).parquet(log)
+    assert stored.count() == 200
+    assert len(stored.inputFiles()) <= TB.write_tasks(spark)
+
+
 def test_laps_are_shuffled_once(spark, small_dir):
     """One shuffle for the laps and one for the pit stops, also where neither can be broadcast."""
     with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
