@@ -27,7 +27,7 @@ from pitwall.sources.readers import FeedStore
 PRESENTATION_TABLES = (P.RACE_RESULTS, P.DRIVER_RANKINGS, P.CONSTRUCTION_STANDINGS, P.CALCULATED)
 PUBLISHED = "published_reports"
 # Folder names do not tell a partition column's type.
-PARTITION_TYPES = {"race_id": "bigint", "race_year": "int", "file_date": "string"}
+PARTITION_TYPES = {TB.RACE_RANGE: "bigint", "race_id": "bigint", "race_year": "int", "file_date": "string"}
 
 
 def register_stored_tables(layers: Layers) -> None:
@@ -44,8 +44,11 @@ def register_stored_tables(layers: Layers) -> None:
         name = getattr(layers, layer)(table)
         if TB.table_exists(layers.spark, name):
             continue
+        location = f"{layers.location(layer)}/{table}"
         try:
-            TB.register_location(layers.spark, name, f"{layers.location(layer)}/{table}",
+            if partition == TB.RACE_RANGE and partition not in layers.spark.read.parquet(location).columns:
+                partition = "race_id"  # stored with a folder for each race
+            TB.register_location(layers.spark, name, location,
                                  {partition: PARTITION_TYPES[partition]} if partition else None)
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):

@@ -1,4 +1,4 @@
-"""Loads and reads of tables with a folder per race: shared among tasks, listed in few, shuffled once."""
+"""Loads and reads of tables partitioned by race: few folders, shared among tasks, listed in few, shuffled once."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pitwall.plans import corrections as C
 from pitwall.plans import ingestion as IN
 from pitwall.plans import quality as Q
 from pitwall.plans.layers import Layers
+from pitwall.plans.stored import register_stored_tables
 from pitwall.sources import feeds as FD
 from pitwall.sources.readers import FeedStore
 from pitwall.streaming.upserts import append_to_log
@@ -45,6 +46,39 @@ def test_stored_results_to_correct_are_shared_among_tasks(spark, small_dir):
     assert _writing_tasks(spark.table(name)) == TB.write_tasks(spark)
 
 
+def _folders(spark, name):
+    return sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {name}").collect())
+
+
+def test_folders_of_a_fact_table_do_not_grow_with_every_race(spark):
+    layers = Layers.fresh(spark, "test-ranges")
+    name = layers.processed("results")
+    load = lambda rows, value: TB.upsert_into_table(TB.with_race_range(rows.selectExpr("id AS race_id", f"{value} AS position")), name,
+                                                    ["race_id"], TB.race_partition(spark, name), partition_follows_key=True)
+    load(spark.range(2500), 1)
+    assert _folders(spark, name) == ["race_id_from=0", "race_id_from=1000", "race_id_from=2000"]
+    others = [f for f in spark.table(name).inputFiles() if "race_id_from=1000" not in f]
+    load(spark.range(1200, 1201), 2)
+    assert set(others) < set(spark.table(name).inputFiles())
+    assert spark.table(name).filter("position = 2").select("race_id").collect() == [(1200,)]
+    assert spark.table(name).count() == 2500
+
+
+def test_tables_stored_with_a_folder_for_each_race_take_further_loads(spark, small_dir):
+    store, layers = FeedStore(spark, small_dir), Layers.fresh(spark, "test-older")
+    first, second = store.delivery_dates()[:2]
+    TB.overwrite_table(IN.delivery_rows(store, FD.RESULTS, first), layers.processed("results"), "race_id")
+    again = Layers(spark, layers.root, "older_raw", "older_processed", "older_presentation")
+    again.create()
+    register_stored_tables(again)
+    IN.ingest_feed(again, store, FD.RESULTS, second)
+    fresh = Layers.fresh(spark, "test-newer")
+    expected = IN.load_feed_deliveries(fresh, store, FD.RESULTS, second).drop("ingestion_date")
+    found = IN.processed_table(again, FD.RESULTS).drop("ingestion_date")
+    assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
+    assert "race_id=1" in _folders(spark, again.processed("results"))
+
+
 def test_folders_are_listed_in_few_tasks_unless_set(spark):
     with _setting(spark, LISTING, None):
         Layers.fresh(spark, "test-listing")
