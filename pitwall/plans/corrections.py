@@ -22,19 +22,20 @@ CORRECTION_COLUMNS = ["result_id", "race_id", "driver_id", "position", "points",
 
 def rescore_top_ten_in(spark: SparkSession, table: str) -> None:
     """Top-ten finishes get ``11 - position`` points; other rows are left as they are."""
-    TB.rewrite_changed_partitions(spark, table, "race_id", F.col("position") <= 10,
+    TB.rewrite_changed_partitions(spark, table, TB.race_partition(spark, table), F.col("position") <= 10,
                                   update={"points": position_score("position").cast("float")})
 
 
 def delete_outside_top_ten_in(spark: SparkSession, table: str) -> None:
     """Removes finishes classified below tenth; unclassified (NULL position) rows stay."""
-    TB.rewrite_changed_partitions(spark, table, "race_id", F.col("position") > 10, delete=True)
+    TB.rewrite_changed_partitions(spark, table, TB.race_partition(spark, table), F.col("position") > 10, delete=True)
 
 
 def _stored_results(spark: SparkSession, source_dir: str) -> tuple[Layers, str]:
     layers = Layers.fresh(spark, "corrections")
     name = layers.processed("results")
-    TB.overwrite_table(fact_state(FeedStore(spark, source_dir), FD.RESULTS, tasks=TB.write_tasks(spark)), name, "race_id")
+    results = fact_state(FeedStore(spark, source_dir), FD.RESULTS, tasks=TB.write_tasks(spark))
+    TB.overwrite_table(TB.with_race_range(results), name, FD.RESULTS.partition)
     return layers, name
 
 
