@@ -64,6 +64,14 @@ def test_folders_of_a_fact_table_do_not_grow_with_every_race(spark):
     assert spark.table(name).count() == 2500
 
 
+def test_a_range_of_races_is_written_in_few_files(spark):
+    name = Layers.fresh(spark, "test-files").processed("results")
+    with _setting(spark, "spark.sql.shuffle.partitions", "40"):
+        TB.overwrite_table(TB.with_race_range(spark.range(3000).withColumnRenamed("id", "race_id")), name, TB.RACE_RANGE)
+    assert len(spark.table(name).inputFiles()) == 12
+    assert _writing_tasks(spark.table(name)) == 12
+
+
 def test_tables_stored_with_a_folder_for_each_race_take_further_loads(spark, small_dir):
     store, layers = FeedStore(spark, small_dir), Layers.fresh(spark, "test-older")
     first, second = store.delivery_dates()[:2]
