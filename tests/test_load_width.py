@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import contextlib
 
+import pytest
 from pyspark.sql import functions as F
 
+from pitwall.operators import merge as M
 from pitwall.operators import tables as TB
 from pitwall.plans import analytics as A
 from pitwall.plans import corrections as C
@@ -72,6 +74,20 @@ def test_a_range_of_races_is_written_in_few_files(spark):
     assert _writing_tasks(spark.table(name)) == 12
 
 
+def test_a_delivery_is_merged_with_one_shuffle_of_the_table(spark):
+    """Also where the delivery cannot be broadcast."""
+    rows = lambda *found: TB.with_race_range(spark.createDataFrame(found, "race_id long, lap int, v string"))
+    target = rows((1, 1, "old"), (1, 2, "old"), (1001, 1, "old"), (None, 1, "old"), (1, None, "old"))
+    source = rows((1, 1, "new"), (1001, 2, "new"), (None, 1, "new"), (None, 1, "new"))
+    merge = lambda sent: M.upsert_all_dealt(target, sent, ["race_id", "lap"], TB._dealt_by_race, (TB.RACE_RANGE, TB._TASK))
+    with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        merged = merge(source)
+        assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+        assert sorted(map(str, merged.collect())) == sorted(map(str, M.upsert_all(target, source, ["race_id", "lap"]).collect()))
+    with pytest.raises(Exception, match="several source rows for one key"):
+        merge(source.unionByName(rows((1, 1, "newer")))).collect()
+
+
 def test_tables_stored_with_a_folder_for_each_race_take_further_loads(spark, small_dir):
     store, layers = FeedStore(spark, small_dir), Layers.fresh(spark, "test-older")
     first, second = store.delivery_dates()[:2]
