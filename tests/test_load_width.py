@@ -13,6 +13,7 @@ from pitwall.plans import analytics as A
 from pitwall.plans import corrections as C
 from pitwall.plans import ingestion as IN
 from pitwall.plans import quality as Q
+from pitwall.plans import state as S
 from pitwall.plans.layers import Layers
 from pitwall.plans.stored import register_stored_tables
 from pitwall.sources import feeds as FD
@@ -127,6 +128,13 @@ def test_laps_are_shuffled_once(spark, small_dir):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_latest_laps_are_found_with_one_sort(spark, small_dir):
+    """A task holds its laps once, not once for repeated lines, once for conflicts and once for deliveries."""
+    plan = S.fact_state(FeedStore(spark, small_dir), FD.LAP_TIMES)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+    assert "Aggregate" not in plan
+
+
 def test_quality_check_shuffles_laps_once_for_lines_races_and_keys(spark, small_dir):
     with _setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10MB"):
         plan = Q.feed_quality(FeedStore(spark, small_dir), FD.LAP_TIMES)._jdf.queryExecution().executedPlan().toString()

@@ -111,6 +111,15 @@ def test_duplicate_source_keys_fail(spark):
         M.fail_on_duplicate_keys(df, ["k"]).collect()
 
 
+def test_distinct_lines_give_distinct_rows_and_reject_conflicts(spark):
+    ddl = "k bigint, v string, file_date string"
+    rows = [(1, "a", "d1"), (1, "a", "d1"), (1, "b", "d2"), (2, None, "d1"), (2, None, "d1"), (None, "x", "d1"), (None, "y", "d1"), (None, "y", "d1")]
+    got = M.distinct_lines(spark.createDataFrame(rows, ddl), ["k", "file_date"])
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(set(rows), key=str)
+    with pytest.raises(PySparkException, match="several source rows for one key"):
+        M.distinct_lines(spark.createDataFrame([*rows, (2, "z", "d1")], ddl), ["k", "file_date"]).collect()
+
+
 def test_delete_keeps_null_predicate_rows(spark):
     df = spark.createDataFrame([(1, 12), (2, None), (3, 5)], "id int, position int")
     kept = M.delete_where(df, F.col("position") > 10)
