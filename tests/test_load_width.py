@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextlib
+import threading
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pitwall.plans import quality as Q
 from pitwall.plans import state as S
 from pitwall.plans.layers import Layers
 from pitwall.plans.stored import register_stored_tables
+from pitwall.session import run_together
 from pitwall.sources import feeds as FD
 from pitwall.sources.readers import FeedStore
 from pitwall.streaming.upserts import append_to_log
@@ -104,6 +107,42 @@ def test_tables_stored_with_a_folder_for_each_race_take_further_loads(spark, sma
     assert "race_id=1" in _folders(spark, again.processed("results"))
 
 
+def test_partitions_are_overwritten_side_by_side(spark):
+    """Each write replaces only its own partitions, whichever ends first, and the session is left as it was."""
+    layers, mode = Layers.fresh(spark, "test-together"), "spark.sql.sources.partitionOverwriteMode"
+    rows = lambda n, v: spark.range(n).selectExpr("id", f"{v} AS v", "id AS p")
+    names = [layers.processed(f"t{i}") for i in range(4)]
+    for name in names:
+        TB.overwrite_table(rows(5, 1), name, "p")
+    before, both = spark.conf.get(mode), threading.Barrier(2)
+    with TB.dynamic_partition_overwrite(spark):
+        run_together(spark, *[partial(TB.overwrite_partitions, rows(i + 1, 2), name, "p") for i, name in enumerate(names)])
+    assert spark.conf.get(mode) == before
+    assert [spark.table(name).filter("v = 2").count() for name in names] == [1, 2, 3, 4]
+    assert [spark.table(name).count() for name in names] == [5] * 4
+
+    def meet():
+        with TB.dynamic_partition_overwrite(spark):
+            both.wait(timeout=30)  # fails if one waits for the other
+    run_together(spark, meet, meet)
+
+
+def test_feeds_load_together_and_a_failing_one_leaves_the_others(spark, small_dir, monkeypatch):
+    store, layers, load, both = FeedStore(spark, small_dir), Layers.fresh(spark, "test-failing"), IN.ingest_feed, threading.Barrier(2)
+
+    def failing(layers, store, feed, *args):
+        if feed in (FD.CIRCUITS, FD.DRIVERS):
+            both.wait(timeout=60)  # fails if one is loaded after the other
+        if feed is FD.CIRCUITS:
+            raise ValueError("made up for the test")
+        load(layers, store, feed, *args)
+    monkeypatch.setattr(IN, "ingest_feed", failing)
+    with pytest.raises(RuntimeError, match="circuits"):
+        IN.ingest_delivery_into(layers, store, store.delivery_dates()[0])
+    assert not TB.table_exists(spark, layers.processed("circuits"))
+    assert all(spark.table(layers.processed(feed.table)).count() > 0 for feed in FD.ALL_FEEDS if feed is not FD.CIRCUITS)
+
+
 def test_folders_are_listed_in_few_tasks_unless_set(spark):
     with _setting(spark, LISTING, None):
         Layers.fresh(spark, "test-listing")
