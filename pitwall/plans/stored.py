@@ -7,6 +7,8 @@ so the next delivery can be loaded into them and reports can read them.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pitwall.plans.driver_history import DRIVER_HISTORY
 from pitwall.plans.layers import Layers
 from pitwall.plans.revisions import REVISIONS
 from pitwall.plans.shaping import DEFAULT_SOURCE
-from pitwall.session import run_suffix
+from pitwall.session import run_suffix, run_together
 from pitwall.sources import feeds as FD
 from pitwall.sources.readers import FeedStore
 
@@ -59,8 +61,8 @@ def _table_rows(layers: Layers) -> dict[tuple[str, str], int]:
     """Rows of the twelve tables; 0 for one that does not exist."""
     names = {("processed", f.table): layers.processed(f.table) for f in FD.ALL_FEEDS}
     names |= {("presentation", t): layers.presentation(t) for t in PRESENTATION_TABLES}
-    return {key: layers.spark.table(name).count() if TB.table_exists(layers.spark, name) else 0
-            for key, name in names.items()}
+    rows = lambda name: layers.spark.table(name).count() if TB.table_exists(layers.spark, name) else 0
+    return dict(zip(names, run_together(layers.spark, *[partial(rows, name) for name in names.values()])))
 
 
 def continue_stored_load(spark: SparkSession, source_dir: str, file_date: str | None = None,
@@ -80,8 +82,8 @@ def continue_stored_load(spark: SparkSession, source_dir: str, file_date: str |
     first = Layers.fresh(spark, "stored-load")
     earlier = [d for d in dates if d < target]
     if earlier:
-        IN.bootstrap_processed(first, store, earlier[-1], data_source)
-        P.bootstrap_presentation(first, store, earlier[-1], data_source)
+        run_together(spark, partial(IN.bootstrap_processed, first, store, earlier[-1], data_source),
+                     partial(P.bootstrap_presentation, first, store, earlier[-1], data_source))
     suffix = run_suffix()
     layers = Layers(spark, first.root, f"f1_raw_{suffix}", f"f1_processed_{suffix}", f"f1_presentation_{suffix}")
     layers.create()
